@@ -24,6 +24,10 @@ from courtside.operators import (
     serve,
     trends,
 )
+from courtside.plans import maintenance
+from courtside.session import run_folder
+from courtside.sources import feed
+from courtside.streaming import wins
 from courtside.sources.tables import (
     read_draws,
     read_match_lines,
@@ -293,3 +297,26 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 1
 
 def source_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_file_stats(read_match_lines(spark, data_dir))
+
+
+# Jobs that write what they return
+
+
+def match_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = feed.parse_feed(spark, read_match_lines(spark, data_dir), run_folder(spark, "match_lines_parse"))
+    return rows
+
+
+def rankings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _ = maintenance.clean_rankings_job(spark, read_rankings(spark, data_dir), run_folder(spark, "rankings_clean"))
+    return clean
+
+
+def match_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.merge_deliveries(spark, run_folder(spark, "current_matches"), read_draws(spark, data_dir))
+
+
+def match_stream_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A one-name glob: the file source then lists the table whether it is one file or a folder.
+    source = f"{data_dir.rstrip('/')}/{{tour_matches.parquet}}"
+    return wins.run_win_counting(spark, source, run_folder(spark, "match_stream_wins"))
