@@ -18,9 +18,12 @@ from courtside.operators import (
     countries,
     deliveries,
     frequency,
+    graph,
     joins,
+    models,
     quality,
     rankings,
+    ratings,
     serve,
     trends,
 )
@@ -320,3 +323,27 @@ def match_stream_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     # A one-name glob: the file source then lists the table whether it is one file or a folder.
     source = f"{data_dir.rstrip('/')}/{{tour_matches.parquet}}"
     return wins.run_win_counting(spark, source, run_folder(spark, "match_stream_wins"))
+
+
+# Iterative and model-based analytics
+
+
+def competition_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    draws = read_draws(spark, data_dir)
+    return graph.competition_components(spark, draws)
+
+
+def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.win_graph_pagerank(spark, _current(spark, data_dir))
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.elo_ratings(spark, _current(spark, data_dir))
+
+
+def trait_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trait_effect_estimates(spark, _current(spark, data_dir))
+
+
+def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.match_outcome_model(spark, _current(spark, data_dir), read_players(spark, data_dir))
