@@ -262,8 +262,8 @@ FIRST_SERVE_EFFICIENCY_SQL = _EFFICIENCY_BODY
 TIERS = ("ELITE_CONSISTENT", "PRO-READY", "DEVELOPMENTAL")
 
 
-def scouting_tiers(matches: DataFrame, elite: float = 0.70, pro: float = 0.60) -> DataFrame:
-    """First-serve efficiency as a percentage (2 dp) with a tier label, best first.
+def tiered_efficiency(matches: DataFrame, elite: float = 0.70, pro: float = 0.60) -> DataFrame:
+    """``first_serve_efficiency`` with the percentage (2 dp), the tier label and the unrounded ratio.
 
     Tiers are cut on the unrounded efficiency: above ``elite``, above ``pro``, the rest.
     """
@@ -279,7 +279,16 @@ def scouting_tiers(matches: DataFrame, elite: float = 0.70, pro: float = 0.60) -
         F.round(F.col("efficiency") * 100, 2).alias("efficiency_pct"),
         tier.alias("scout_rank"),
         "efficiency",
-    ).orderBy(F.desc("efficiency"), F.asc("prospect")).drop("efficiency")
+    )
+
+
+def scouting_tiers(matches: DataFrame, elite: float = 0.70, pro: float = 0.60) -> DataFrame:
+    """Scouting report: efficiency percentage and tier per prospect, best first, ties by name."""
+    return (
+        tiered_efficiency(matches, elite, pro)
+        .orderBy(F.desc("efficiency"), F.asc("prospect"))
+        .drop("efficiency")
+    )
 
 
 SCOUTING_TIERS_SQL = f"""

@@ -27,7 +27,7 @@ from courtside.operators import (
     serve,
     trends,
 )
-from courtside.plans import maintenance
+from courtside.plans import jobs, maintenance
 from courtside.session import run_folder
 from courtside.sources import feed
 from courtside.streaming import wins
@@ -347,3 +347,32 @@ def trait_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.match_outcome_model(spark, _current(spark, data_dir), read_players(spark, data_dir))
+
+
+# End-to-end jobs: each writes its artifacts and returns a manifest
+
+
+def evidence_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.evidence_pack(spark, read_match_lines(spark, data_dir), run_folder(spark, "evidence_pack"))
+
+
+def scouting_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.scouting_report(spark, read_match_lines(spark, data_dir), run_folder(spark, "scouting_report"))
+
+
+def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.exploration_report(spark, data_dir, run_folder(spark, "exploration_report"))
+
+
+def ingest_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ingest_and_profile(spark, data_dir, run_folder(spark, "ingest_and_profile"))
+
+
+def serve_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.serve_analysis(
+        spark,
+        read_matches(spark, data_dir),
+        read_table(spark, data_dir, "qual_matches"),
+        read_players(spark, data_dir),
+        run_folder(spark, "serve_analysis"),
+    )
