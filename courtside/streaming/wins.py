@@ -2,100 +2,86 @@
 
 Deliveries arrive as a stream.  A match can be delivered again later, with a
 correction, arbitrarily long after it was played, so no watermark may drop
-anything: the per-match state (latest ``loaded_at`` and its winner) is kept
-for every match ever seen, in the state store, partitioned by match key.
-
-Per match, the stateful step emits win deltas: when a newer delivery
-changes the winner it emits ``-1`` for the previous winner and ``+1`` for
-the new one; an older or identical delivery emits nothing.  The deltas of
-each micro-batch are written to a folder named after the batch id, so a
-batch that is replayed after a failure overwrites its own output instead of
-adding to it.  Wins per player are the sum of all deltas.
-
-Restarting from the same checkpoint folder resumes where the last committed
-batch ended, with state restored, so no match is counted twice.
+anything: the per-match state (the latest ``loaded_at`` and its winner) is
+kept for every match ever seen, in the state store, partitioned by match key.
+
+The stateful step is a built-in streaming aggregation, ``max`` of the struct
+``(loaded_us, winner_id)`` per ``(tourney_id, match_num)``, run in update
+mode.  It stays in generated JVM code, combines the rows of one match
+map-side before the shuffle (so a match delivered many times moves one
+partial row per task), and needs no Python.  Each micro-batch emits the new
+latest delivery of every match it touched; an older delivery arriving late
+leaves the stored maximum, and so the emitted row, unchanged.
+
+Each micro-batch's rows are written to a folder named after the batch id,
+so a batch that is replayed after a failure overwrites its own output
+instead of adding to it.  Wins per player are then one aggregation over the
+written rows: the latest row per match, counted by winner.  Restarting from
+the same checkpoint folder resumes where the last committed batch ended,
+with state restored, so no match is counted twice.
+
+The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
+when a checkpoint is first created; on a cluster, start the query with a
+value sized for the number of matches, and prefer the RocksDB state store
+provider so that state lives off the JVM heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courtside.sources.tables import MATCH_SCHEMA
 
-DELTA_SCHEMA = "winner_id long, delta int"
-STATE_SCHEMA = "loaded_us long, winner_id long, has_winner boolean"
-
-
-def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best_us, best_winner = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["loaded_us"].idxmax()
-        us = int(pdf.at[i, "loaded_us"])
-        if best_us is None or us > best_us:
-            best_us = us
-            w = pdf.at[i, "winner_id"]
-            best_winner = None if pd.isna(w) else int(w)
-    if best_us is None:
-        return
-    old_us, old_winner = None, None
-    if state.exists:
-        old_us, stored_winner, has_winner = state.get
-        old_winner = stored_winner if has_winner else None
-    if old_us is not None and best_us <= old_us:
-        return
-    state.update((best_us, best_winner if best_winner is not None else 0, best_winner is not None))
-    if old_us is not None and old_winner == best_winner:
-        return
-    rows = []
-    if old_winner is not None:
-        rows.append((old_winner, -1))
-    if best_winner is not None:
-        rows.append((best_winner, 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=["winner_id", "delta"])
-
-
-def win_deltas(deliveries: DataFrame) -> DataFrame:
-    """Streaming (winner_id, delta) rows from a stream of match deliveries."""
-    slim = deliveries.select(
-        "tourney_id", "match_num", F.unix_micros("loaded_at").alias("loaded_us"), "winner_id"
-    )
-    return slim.groupBy("tourney_id", "match_num").applyInPandasWithState(
-        _winner_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+MATCH_KEY = ["tourney_id", "match_num"]
+UPDATE_SCHEMA = "tourney_id string, match_num int, loaded_us long, winner_id long"
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per match key, the (loaded_us, winner_id) of its greatest loaded_us; ties go to the larger id."""
+    return (
+        rows.groupBy(*MATCH_KEY)
+        .agg(F.max(F.struct("loaded_us", "winner_id")).alias("latest"))
+        .select(*MATCH_KEY, "latest.loaded_us", "latest.winner_id")
     )
 
 
+def latest_per_match(deliveries: DataFrame) -> DataFrame:
+    """Streaming rows (tourney_id, match_num, loaded_us, winner_id): each match's latest delivery so far."""
+    slim = deliveries.select(*MATCH_KEY, F.unix_micros("loaded_at").alias("loaded_us"), "winner_id")
+    return _latest(slim)
+
+
 def start_win_counting(
     deliveries: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ):
-    """Start the streaming query; deltas land in ``out/batch=<id>``. Returns the StreamingQuery."""
+    """Start the streaming query; per-batch match updates land in ``out/batch=<id>``. Returns the StreamingQuery."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = win_deltas(deliveries).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        latest_per_match(deliveries)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def wins_from_deltas(spark: SparkSession, out: str) -> DataFrame:
-    """Current wins per player: the sum of all written deltas (players with no win left are omitted)."""
+def wins_from_updates(spark: SparkSession, out: str) -> DataFrame:
+    """Current wins per player from the written match updates (players with no current win are omitted)."""
     try:
-        deltas = spark.read.schema(DELTA_SCHEMA + ", batch long").parquet(out)
+        updates = spark.read.schema(UPDATE_SCHEMA + ", batch long").parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], "winner_id long, wins long")
     return (
-        deltas.groupBy("winner_id")
-        .agg(F.sum("delta").cast("long").alias("wins"))
-        .where(F.col("wins") > 0)
+        _latest(updates)
+        .where(F.col("winner_id").isNotNull())
+        .groupBy("winner_id")
+        .agg(F.count("*").alias("wins"))
     )
 
 
@@ -116,14 +102,14 @@ def run_win_counting(
 ) -> DataFrame:
     """Process every delivery available at ``source`` and return wins per player.
 
-    ``work`` holds the checkpoint and the deltas; running again with the same
-    ``work`` folder continues from the last committed batch.
+    ``work`` holds the checkpoint and the match updates; running again with
+    the same ``work`` folder continues from the last committed batch.
     """
     query = start_win_counting(
-        read_delivery_stream(spark, source, files_per_batch, base_path), f"{work}/deltas", f"{work}/checkpoint"
+        read_delivery_stream(spark, source, files_per_batch, base_path), f"{work}/updates", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return wins_from_deltas(spark, f"{work}/deltas")
+    return wins_from_updates(spark, f"{work}/updates")
 
 
 MATCH_STREAM_WINS_SQL = """
