@@ -12,6 +12,8 @@ and minimums are combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,60 +77,91 @@ def competition_components(spark: SparkSession, matches: DataFrame) -> DataFrame
     )
 
 
+def _pagerank_block_sql(ranks_view: str, shares_view: str, steps: int, teleport: float, damping: float) -> str:
+    """SQL for ``steps`` chained steps ``y <- teleport + damping * P^T y``; rows ``(node, pr, prev)``.
+
+    Each step reads the previous one once: a node sends ``pr * share`` along
+    its out-edges and its own ``pr`` to itself (as ``prev``), so every node,
+    with or without in-edges, gets a row and the plan grows linearly with
+    the number of steps.  The per-destination sums are combined map-side.
+    One statement per block is analysed once, however many steps it chains.
+    """
+    ctes = []
+    source = f"(SELECT node, pr FROM {ranks_view})"
+    for i in range(steps):
+        ctes.append(
+            f"""s{i} AS (
+  SELECT node, {teleport!r}D + {damping!r}D * sum(c) AS pr, max(prev) AS prev
+  FROM (
+    SELECT inline(array(
+      named_struct('node', e.dst, 'c', r.pr * e.share, 'prev', CAST(NULL AS DOUBLE)),
+      named_struct('node', r.node, 'c', 0D, 'prev', r.pr)))
+    FROM {source} r LEFT JOIN {shares_view} e ON r.node = e.src
+  ) m
+  WHERE node IS NOT NULL
+  GROUP BY node
+)"""
+        )
+        source = f"(SELECT node, pr FROM s{i})"
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT node, pr, prev FROM s{steps - 1}"
+
+
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
+    steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank over weighted directed ``(src, dst, weight)`` edges; scores sum to 1.
 
-    Nodes without out-edges spread their score evenly over all nodes.  The
-    iteration stops when the largest relative change of any score falls
-    below ``tolerance``; the distance to the fixed point is then below
-    ``tolerance * damping / (1 - damping)`` relative.
-
-    The per-node state is checkpointed every iteration: each iteration reads
-    the previous one twice (messages and the update), so an unbroken lineage
-    would double the plan with every step.
+    Nodes without out-edges spread their score evenly over all nodes.  With
+    that rule the scores are the solution ``y`` of ``y = (1 - d)/N + d P^T y``
+    (``P`` the row-normalised edge weights, zero rows for those nodes)
+    scaled to sum 1, so the iteration needs no per-step global sum of the
+    dangling score: it runs on ``y`` and normalises once at the end.
+
+    Steps are chained ``steps_per_checkpoint`` at a time into one plan, then
+    the state (one row per node) is written with a reliable ``checkpoint()``
+    and the largest relative change ``delta`` of the last step is checked.
+    Each step shrinks the distance to the fixed point by the factor ``d``, so
+    that distance is at most ``delta * d / (1 - d)``; the loop stops once this
+    bound is below ``tolerance`` (relative).
     """
     checkpoint_root(spark)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    out_weight = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_w"))
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     shares = (
-        edges.join(out_weight.withColumnRenamed("node", "src"), "src")
+        edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
         .checkpoint()
     )
-    n = nodes.count()
-    ranks = (
-        nodes.join(out_weight, "node", "left")
-        .select("node", F.col("out_w").isNull().alias("dangling"), F.lit(1.0 / n).alias("pr"))
+    nodes = (
+        shares.select(F.col("src").alias("node"))
+        .unionByName(shares.select(F.col("dst").alias("node")))
+        .distinct()
         .checkpoint()
     )
-    dangling_mass = ranks.where("dangling").agg(F.sum("pr")).first()[0] or 0.0
-    while True:
-        contrib = (
-            shares.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("pr") * F.col("share")).alias("c"))
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = ranks.join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pr"),
-            F.col("pr").alias("prev"),
-        )
-        nxt = nxt.checkpoint()
-        stats = nxt.agg(
-            F.max(F.abs(F.col("pr") - F.col("prev")) / F.col("pr")).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(F.lit(0.0))).alias("dangling_mass"),
-        ).first()
-        ranks = nxt.drop("prev")
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tolerance:
-            return ranks.select("node", "pr")
+    n = nodes.count()
+    if n == 0:
+        return spark.createDataFrame([], "node long, pr double")
+    tag = uuid.uuid4().hex[:12]
+    shares_view, ranks_view = f"pagerank_shares_{tag}", f"pagerank_ranks_{tag}"
+    shares.createOrReplaceTempView(shares_view)
+    block = _pagerank_block_sql(ranks_view, shares_view, steps_per_checkpoint, (1.0 - damping) / n, damping)
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("pr")).checkpoint()
+    try:
+        while True:
+            ranks.createOrReplaceTempView(ranks_view)
+            step = spark.sql(block).checkpoint()
+            delta = step.agg(F.max(F.abs(F.col("pr") - F.col("prev")) / F.col("pr"))).first()[0]
+            ranks = step.select("node", "pr")
+            if delta is None or delta * damping / (1.0 - damping) < tolerance:
+                break
+    finally:
+        spark.catalog.dropTempView(shares_view)
+        spark.catalog.dropTempView(ranks_view)
+    total = ranks.agg(F.sum("pr")).first()[0]
+    return ranks.select("node", (F.col("pr") / F.lit(total)).alias("pr"))
 
 
 def win_graph_pagerank(spark: SparkSession, current: DataFrame) -> DataFrame:
