@@ -14,7 +14,8 @@ cleaned feeds, distinct tournaments) keep their partitions, ordered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,18 @@ from courtside.sources.tables import MAIN, QUAL, label_draws, read_table
 
 MANIFEST_SCHEMA = "artifact string, row_count bigint"
 
+# Independent artifacts of one job written at the same time.  Each artifact
+# is a few small Spark jobs; submitting several from a thread pool lets the
+# scheduler fill the cluster's idle slots instead of running them one by one.
+ARTIFACT_WRITERS = 4
+
+
+def write_artifacts(tasks: Sequence[tuple[str, Callable[[], int]]], workers: int = ARTIFACT_WRITERS) -> list[tuple[str, int]]:
+    """Run independent artifact writers concurrently; returns ``(artifact, rows)`` in task order."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        return [(name, future.result()) for name, future in futures]
+
 
 def manifest(spark: SparkSession, rows: Sequence[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame([(a, int(n)) for a, n in rows], MANIFEST_SCHEMA)
@@ -104,57 +117,57 @@ def evidence_pack(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Feed diagnostics and the country, ace-rate, height and small-sample evidence, as text files."""
     stats = quality.source_file_stats(lines)
     rows = _feed_rows(spark, lines, f"{out}/_parsed")
-    counts = {}
-    counts["file_stats"] = write_text(
-        spark,
-        f"{out}/file_stats",
-        [("file_name\tbytes\tline_count", text_section(stats, _fmt("%s\t%d\t%d", "file_name", "bytes", "line_count"), text=F.col("file_name")))],
-        single_file=False,
-    )
     data_lines = lines.where(F.col("line_no") != 1).agg(F.count(F.lit(1)).alias("n"))
-    counts["row_count"] = write_text(spark, f"{out}/row_count", [("rows", text_section(data_lines, _fmt("%d", "n")))])
     first = _first_lines(lines, 5)
-    counts["first_lines"] = write_text(
-        spark,
-        f"{out}/first_lines",
-        [("file_name\tline_no\tline", text_section(first, _fmt("%s\t%d\t%s", "file_name", "line_no", "line"),
-                                                   num=F.col("line_no"), text=F.col("file_name")))],
-        single_file=False,
-    )
     best = countries.top_countries_by_win_rate(rows)
-    counts["ioc_winrate_best20"] = write_text(
-        spark, f"{out}/ioc_winrate_best20",
-        [("ioc\twin_rate", text_section(best, _fmt("%s\t%s", "ioc", _num("win_rate", 6)), num=-F.col("win_rate"),
-                                        text=F.col("ioc")))],
-    )
     aces = serve.ace_rate_by_outcome(rows)
-    counts["ace_rates"] = write_text(
-        spark, f"{out}/ace_rates",
-        [("role\tace_rate", text_section(aces, _fmt("%s\t%s", "role", _num("ace_rate", 7)),
-                                         num=F.when(F.col("role") == "winner", 0).otherwise(1)))],
-    )
     heights = trends.height_by_decade(rows)
-    counts["height_trend_by_decade"] = write_text(
-        spark, f"{out}/height_trend_by_decade",
-        [("decade\tavg_height_cm", text_section(heights, _fmt("%s\t%s", "decade", _num("avg_height_cm", 2)),
-                                                num=F.col("decade").isNull().cast("int"), text=F.col("decade")))],
-    )
     trust = quality.missing_height_check(rows)
-    counts["trust_check_height"] = write_text(
-        spark, f"{out}/trust_check_height",
-        [("total_matches\tmissing_height", text_section(trust, _fmt("%d\t%d", "total_matches", "missing_height")))],
-    )
     low = countries.low_sample_countries(rows)
-    counts["low_sample_countries"] = write_text(
-        spark, f"{out}/low_sample_countries",
-        [("ioc\tappearances", text_section(low, _fmt("%s\t%d", "ioc", "appearances"), num=F.col("appearances"),
-                                           text=F.col("ioc")))],
-    )
     low_n = countries.low_sample_country_count(rows)
-    counts["low_sample_country_count"] = write_text(
-        spark, f"{out}/low_sample_country_count", [("countries", text_section(low_n, _fmt("%d", "countries")))]
-    )
-    return manifest(spark, list(counts.items()))
+    sections = {
+        "file_stats": (
+            [("file_name\tbytes\tline_count", text_section(stats, _fmt("%s\t%d\t%d", "file_name", "bytes", "line_count"),
+                                                           text=F.col("file_name")))],
+            False,
+        ),
+        "row_count": ([("rows", text_section(data_lines, _fmt("%d", "n")))], True),
+        "first_lines": (
+            [("file_name\tline_no\tline", text_section(first, _fmt("%s\t%d\t%s", "file_name", "line_no", "line"),
+                                                       num=F.col("line_no"), text=F.col("file_name")))],
+            False,
+        ),
+        "ioc_winrate_best20": (
+            [("ioc\twin_rate", text_section(best, _fmt("%s\t%s", "ioc", _num("win_rate", 6)), num=-F.col("win_rate"),
+                                            text=F.col("ioc")))],
+            True,
+        ),
+        "ace_rates": (
+            [("role\tace_rate", text_section(aces, _fmt("%s\t%s", "role", _num("ace_rate", 7)),
+                                             num=F.when(F.col("role") == "winner", 0).otherwise(1)))],
+            True,
+        ),
+        "height_trend_by_decade": (
+            [("decade\tavg_height_cm", text_section(heights, _fmt("%s\t%s", "decade", _num("avg_height_cm", 2)),
+                                                    num=F.col("decade").isNull().cast("int"), text=F.col("decade")))],
+            True,
+        ),
+        "trust_check_height": (
+            [("total_matches\tmissing_height", text_section(trust, _fmt("%d\t%d", "total_matches", "missing_height")))],
+            True,
+        ),
+        "low_sample_countries": (
+            [("ioc\tappearances", text_section(low, _fmt("%s\t%d", "ioc", "appearances"), num=F.col("appearances"),
+                                               text=F.col("ioc")))],
+            True,
+        ),
+        "low_sample_country_count": ([("countries", text_section(low_n, _fmt("%d", "countries")))], True),
+    }
+    tasks = [
+        (name, lambda name=name, body=body, single=single: write_text(spark, f"{out}/{name}", body, single_file=single))
+        for name, (body, single) in sections.items()
+    ]
+    return manifest(spark, write_artifacts(tasks))
 
 
 def _first_lines(lines: DataFrame, n: int) -> DataFrame:
@@ -172,61 +185,58 @@ def scouting_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFram
     header_row = feed.header_text(split).first()
     header = header_row["value"] if header_row else None
     cleaned = feed.cleaned_text(split)
-    counts = {}
-    counts["cleaned"] = write_text(
-        spark, f"{out}/cleaned",
-        [(header, text_section(cleaned, F.col("value"), num=F.col("line_no"), text=F.col("file_name")))],
-        single_file=False,
-    )
     # Order by file, then line: the text key is the file name, the numeric key the line number.
     filtered = feed.complete_rows(cleaned)
-    counts["filtered"] = write_text(
-        spark, f"{out}/filtered",
-        [(header, text_section(filtered, F.col("value"), num=F.col("line_no"), text=F.col("file_name")))],
-        single_file=False,
-    )
     # Fields typed by position as in the parser; missing markers and non-numbers are NULL (summed as 0).
     typed = filtered.select(*feed.typed_columns())
     tiers = serve.tiered_efficiency(typed)
     tier_counts = serve.scouting_tier_counts(typed)
     tier_order = F.when(F.col("scout_rank") == serve.TIERS[0], 0).when(F.col("scout_rank") == serve.TIERS[1], 1).otherwise(2)
-    counts["report"] = write_text(
-        spark, f"{out}/report",
-        [
-            ("prospect\tmatches\tefficiency_pct\tscout_rank",
-             text_section(tiers, _fmt("%s\t%d\t%s\t%s", "prospect", "matches", _num("efficiency_pct", 2), "scout_rank"),
-                          num=-F.col("efficiency"), text=F.col("prospect"))),
-            ("scout_rank\tplayers", text_section(tier_counts, _fmt("%s\t%d", "scout_rank", "players"), num=tier_order)),
-        ],
-        single_file=False,
-    ) - 3
-    counts["tier_counts"] = write_text(
-        spark, f"{out}/tier_counts",
-        [("scout_rank\tplayers", text_section(tier_counts, _fmt("%s\t%d", "scout_rank", "players"), num=tier_order))],
-    )
+    tier_section = ("scout_rank\tplayers", text_section(tier_counts, _fmt("%s\t%d", "scout_rank", "players"), num=tier_order))
     monthly = trends.monthly_summary(typed)
-    counts["monthly"] = write_text(
-        spark, f"{out}/monthly",
-        [("month\tmatch_count\tavg_mins", text_section(monthly, _fmt("%s\t%d\t%s", "month", "match_count", _num("avg_mins", 1)),
-                                                       text=F.col("month")))],
-    )
     signals = frequency.top_win_signals(typed)
-    counts["signals"] = write_text(
-        spark, f"{out}/signals",
-        [("winner_name\twins", text_section(signals, _fmt("%s\t%d", "winner_name", "wins"), num=-F.col("wins"),
-                                            text=F.col("winner_name")))],
-    )
     raw5 = _first_rows(lines.where(F.col("line_no") != 1), 5)
     clean5 = _first_rows(cleaned, 5)
     filt10 = _first_rows(filtered, 10)
-    counts["samples"] = write_text(
-        spark, f"{out}/samples",
-        [
-            ("raw", text_section(raw5, F.col("line"), num=F.col("line_no"), text=F.col("file_name"))),
-            ("cleaned", text_section(clean5, F.col("value"), num=F.col("line_no"), text=F.col("file_name"))),
-            ("filtered", text_section(filt10, F.col("value"), num=F.col("line_no"), text=F.col("file_name"))),
-        ],
-    )
+    sections = {
+        "cleaned": ([(header, text_section(cleaned, F.col("value"), num=F.col("line_no"), text=F.col("file_name")))], False),
+        "filtered": ([(header, text_section(filtered, F.col("value"), num=F.col("line_no"), text=F.col("file_name")))], False),
+        # The report's appended tier counts are a section of their own; only the prospects are counted.
+        "report": (
+            [
+                ("prospect\tmatches\tefficiency_pct\tscout_rank",
+                 text_section(tiers, _fmt("%s\t%d\t%s\t%s", "prospect", "matches", _num("efficiency_pct", 2), "scout_rank"),
+                              num=-F.col("efficiency"), text=F.col("prospect"))),
+                tier_section,
+            ],
+            False,
+        ),
+        "tier_counts": ([tier_section], True),
+        "monthly": (
+            [("month\tmatch_count\tavg_mins", text_section(monthly, _fmt("%s\t%d\t%s", "month", "match_count", _num("avg_mins", 1)),
+                                                           text=F.col("month")))],
+            True,
+        ),
+        "signals": (
+            [("winner_name\twins", text_section(signals, _fmt("%s\t%d", "winner_name", "wins"), num=-F.col("wins"),
+                                                text=F.col("winner_name")))],
+            True,
+        ),
+        "samples": (
+            [
+                ("raw", text_section(raw5, F.col("line"), num=F.col("line_no"), text=F.col("file_name"))),
+                ("cleaned", text_section(clean5, F.col("value"), num=F.col("line_no"), text=F.col("file_name"))),
+                ("filtered", text_section(filt10, F.col("value"), num=F.col("line_no"), text=F.col("file_name"))),
+            ],
+            True,
+        ),
+    }
+    tasks = [
+        (name, lambda name=name, body=body, single=single: write_text(spark, f"{out}/{name}", body, single_file=single))
+        for name, (body, single) in sections.items()
+    ]
+    counts = dict(write_artifacts(tasks))
+    counts["report"] -= 3
     return manifest(spark, list(counts.items()))
 
 
@@ -236,12 +246,19 @@ def _first_rows(df: DataFrame, n: int) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str, out: str, seed: int = 131, n: int = 1000) -> DataFrame:
     """Seeded samples of each input, frequency tables, top 100 names and distinct tournaments, as CSV."""
-    counts = {}
+
+    def single_csv(df: DataFrame, name: str) -> Callable[[], int]:
+        def task() -> int:
+            sink_csv_single(df, f"{out}/{name}")
+            return _csv_rows(spark, f"{out}/{name}")
+
+        return task
+
+    tasks = []
     for name in ("tour_matches", "qual_matches", "players", "rankings"):
         table = quality.with_storage_position(read_table(spark, data_dir, name))
         sample = quality.sample_rows(table, quality.STORAGE_POSITION, n=n, seed=seed)
-        sink_csv_single(sample, f"{out}/sample_{name}")
-        counts[f"sample_{name}"] = _csv_rows(spark, f"{out}/sample_{name}")
+        tasks.append((f"sample_{name}", single_csv(sample, f"sample_{name}")))
     matches = read_table(spark, data_dir, "tour_matches")
     bounded = {
         "freq_surface": frequency.surface_frequency(matches),
@@ -249,57 +266,61 @@ def exploration_report(spark: SparkSession, data_dir: str, out: str, seed: int =
         "freq_surface_no_carpet": frequency.surface_frequency_excluding(matches),
         "winners_best100": frequency.top_winners_by_name(matches),
     }
-    for name, df in bounded.items():
-        sink_csv_single(df, f"{out}/{name}")
-        counts[name] = _csv_rows(spark, f"{out}/{name}")
-    sink_csv(frequency.distinct_tournaments(matches), f"{out}/tournaments")
-    counts["tournaments"] = _csv_rows(spark, f"{out}/tournaments")
-    return manifest(spark, list(counts.items()))
+    tasks += [(name, single_csv(df, name)) for name, df in bounded.items()]
+
+    def tournaments() -> int:
+        sink_csv(frequency.distinct_tournaments(matches), f"{out}/tournaments")
+        return _csv_rows(spark, f"{out}/tournaments")
+
+    tasks.append(("tournaments", tournaments))
+    return manifest(spark, write_artifacts(tasks))
 
 
 def ingest_and_profile(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Parquet copies of the inputs, imputed players and matches, upsets, profiles and checks."""
-    counts = {}
-    copies = {}
-    for name in ("tour_matches", "qual_matches", "players", "rankings"):
-        path = sink_parquet(read_table(spark, data_dir, name), f"{out}/{name}")
-        copies[name] = spark.read.parquet(path)
-        counts[name] = copies[name].count()
+    names = ("tour_matches", "qual_matches", "players", "rankings")
+
+    def parquet(df: DataFrame, name: str, single: bool = False) -> Callable[[], int]:
+        def task() -> int:
+            (sink_parquet_single if single else sink_parquet)(df, f"{out}/{name}")
+            return _parquet_rows(spark, f"{out}/{name}")
+
+        return task
+
+    counts = write_artifacts([(name, parquet(read_table(spark, data_dir, name), name)) for name in names])
+    copies = {name: spark.read.parquet(f"{out}/{name}") for name in names}
     matches, players = copies["tour_matches"], copies["players"]
 
-    players_clean = cleaning.impute_player_height(players)
-    sink_parquet(players_clean, f"{out}/players_clean")
-    matches_clean = cleaning.impute_match_heights(cleaning.fill_default_entry(matches), players)
-    sink_parquet(matches_clean, f"{out}/matches_clean")
-    players_clean = spark.read.parquet(f"{out}/players_clean")
-    matches_clean = spark.read.parquet(f"{out}/matches_clean")
-    counts["players_clean"] = players_clean.count()
-    counts["matches_clean"] = matches_clean.count()
-
-    sink_parquet(careers.upset_matches(matches, players), f"{out}/upsets")
-    counts["upsets"] = _parquet_rows(spark, f"{out}/upsets")
-    sink_parquet(serve.player_surface_profile(matches), f"{out}/surface_profile")
-    counts["surface_profile"] = _parquet_rows(spark, f"{out}/surface_profile")
-
-    for name, df in (
-        ("surface_frequency", frequency.surface_frequency(matches)),
-        ("top_100_players", frequency.top_winners_by_id(matches)),
-    ):
-        sink_parquet_single(df, f"{out}/{name}")
-        counts[name] = _parquet_rows(spark, f"{out}/{name}")
-        sink_csv_single(spark.read.parquet(f"{out}/{name}"), f"{out}/{name}_csv")
-        counts[f"{name}_csv"] = _csv_rows(spark, f"{out}/{name}_csv")
-
-    null_check = quality.column_profile(matches_clean, ["winner_ht", "loser_ht"]).unionByName(
-        quality.column_profile(players_clean, ["height"])
+    def parquet_and_csv(df: DataFrame, name: str) -> Callable[[], tuple[int, int]]:
+        def task() -> tuple[int, int]:
+            rows = parquet(df, name, single=True)()
+            sink_csv_single(spark.read.parquet(f"{out}/{name}"), f"{out}/{name}_csv")
+            return rows, _csv_rows(spark, f"{out}/{name}_csv")
+
+        return task
+
+    second = write_artifacts([
+        ("players_clean", parquet(cleaning.impute_player_height(players), "players_clean")),
+        ("matches_clean", parquet(cleaning.impute_match_heights(cleaning.fill_default_entry(matches), players), "matches_clean")),
+        ("upsets", parquet(careers.upset_matches(matches, players), "upsets")),
+        ("surface_profile", parquet(serve.player_surface_profile(matches), "surface_profile")),
+        ("surface_frequency", parquet_and_csv(frequency.surface_frequency(matches), "surface_frequency")),
+        ("top_100_players", parquet_and_csv(frequency.top_winners_by_id(matches), "top_100_players")),
+        ("blank_surface_check", parquet(quality.blank_surface_check(matches), "blank_surface_check", single=True)),
+        ("frequency_reconciliation", parquet(quality.frequency_reconciliation(matches), "frequency_reconciliation", single=True)),
+    ])
+    for name, rows in second:
+        if isinstance(rows, tuple):
+            counts += [(name, rows[0]), (f"{name}_csv", rows[1])]
+        else:
+            counts.append((name, rows))
+
+    # Read back what was written: the check is on the stored tables.
+    null_check = quality.column_profile(spark.read.parquet(f"{out}/matches_clean"), ["winner_ht", "loser_ht"]).unionByName(
+        quality.column_profile(spark.read.parquet(f"{out}/players_clean"), ["height"])
     )
-    sink_parquet_single(null_check, f"{out}/null_check")
-    counts["null_check"] = _parquet_rows(spark, f"{out}/null_check")
-    sink_parquet_single(quality.blank_surface_check(matches), f"{out}/blank_surface_check")
-    counts["blank_surface_check"] = _parquet_rows(spark, f"{out}/blank_surface_check")
-    sink_parquet_single(quality.frequency_reconciliation(matches), f"{out}/frequency_reconciliation")
-    counts["frequency_reconciliation"] = _parquet_rows(spark, f"{out}/frequency_reconciliation")
-    return manifest(spark, list(counts.items()))
+    counts.append(("null_check", parquet(null_check, "null_check", single=True)()))
+    return manifest(spark, counts)
 
 
 def serve_analysis(spark: SparkSession, main: DataFrame, qual: DataFrame, players: DataFrame, out: str) -> DataFrame:
@@ -313,24 +334,33 @@ def serve_analysis(spark: SparkSession, main: DataFrame, qual: DataFrame, player
     shared = f"{out}/_serve_input"
     projected.write.mode("overwrite").parquet(shared)
     draws = spark.read.parquet(shared)
-    counts = {}
-
     bps = serve.break_point_save_by_level(draws)
-    for label, name in ((MAIN, "main_draw_BPS"), (QUAL, "qual_BPS")):
-        part = bps.where(F.col("draw") == label).drop("draw")
-        sink_parquet_partitioned(part, f"{out}/{name}", ["tourney_level"])
-        counts[name] = read_parquet_like(spark, f"{out}/{name}", part).count()
     dom = serve.serve_dominance_by_surface(draws)
-    main_dom = dom.where(F.col("draw") == MAIN).drop("draw")
-    sink_parquet_partitioned(main_dom, f"{out}/main_surface_dom", ["surface"])
-    counts["main_surface_dom"] = read_parquet_like(spark, f"{out}/main_surface_dom", main_dom).count()
-    sink_parquet(dom.where(F.col("draw") == QUAL).drop("draw"), f"{out}/qual_surface_dom")
-    counts["qual_surface_dom"] = _parquet_rows(spark, f"{out}/qual_surface_dom")
-    sink_parquet_single(serve.surface_volatility(draws), f"{out}/volatility")
-    counts["volatility"] = _parquet_rows(spark, f"{out}/volatility")
     main_only = draws.where(F.col("draw") == MAIN)
-    sink_parquet_single(serve.underdog_report(main_only), f"{out}/upset_performance_gaps")
-    counts["upset_performance_gaps"] = _parquet_rows(spark, f"{out}/upset_performance_gaps")
-    sink_parquet_single(countries.wins_by_country(main_only, players), f"{out}/country_win_stats")
-    counts["country_win_stats"] = _parquet_rows(spark, f"{out}/country_win_stats")
-    return manifest(spark, list(counts.items()))
+
+    def partitioned(df: DataFrame, name: str, by: list[str]) -> Callable[[], int]:
+        def task() -> int:
+            sink_parquet_partitioned(df, f"{out}/{name}", by)
+            return read_parquet_like(spark, f"{out}/{name}", df).count()
+
+        return task
+
+    def parquet(df: DataFrame, name: str, single: bool = False) -> Callable[[], int]:
+        def task() -> int:
+            (sink_parquet_single if single else sink_parquet)(df, f"{out}/{name}")
+            return _parquet_rows(spark, f"{out}/{name}")
+
+        return task
+
+    tasks = [
+        (name, partitioned(bps.where(F.col("draw") == label).drop("draw"), name, ["tourney_level"]))
+        for label, name in ((MAIN, "main_draw_BPS"), (QUAL, "qual_BPS"))
+    ]
+    tasks += [
+        ("main_surface_dom", partitioned(dom.where(F.col("draw") == MAIN).drop("draw"), "main_surface_dom", ["surface"])),
+        ("qual_surface_dom", parquet(dom.where(F.col("draw") == QUAL).drop("draw"), "qual_surface_dom")),
+        ("volatility", parquet(serve.surface_volatility(draws), "volatility", single=True)),
+        ("upset_performance_gaps", parquet(serve.underdog_report(main_only), "upset_performance_gaps", single=True)),
+        ("country_win_stats", parquet(countries.wins_by_country(main_only, players), "country_win_stats", single=True)),
+    ]
+    return manifest(spark, write_artifacts(tasks))

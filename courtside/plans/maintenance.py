@@ -68,7 +68,9 @@ def merge_deliveries(spark: SparkSession, root: str, deliveries: DataFrame) -> D
     merged = current_draws(batch if stored is None else stored.select(*CURRENT_COLUMNS).unionByName(batch))
     # A fresh folder per attempt: a stopped run's leftovers are never reused or read.
     path = f"{root}/snapshots/{version + 1:012d}-{uuid.uuid4().hex[:12]}"
-    merged.repartition("draw", "tourney_id").write.mode("errorifexists").parquet(path)
+    # The de-duplication already hash-partitions by the full match key, so
+    # the files stay balanced even when one tournament holds most rows.
+    merged.write.mode("errorifexists").parquet(path)
     _commit(spark, root, version + 1, path)
     return spark.read.parquet(path)
 

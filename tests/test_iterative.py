@@ -103,6 +103,32 @@ def test_elo_gives_the_same_result_in_small_chunks(spark, small):
     assert all(math.isclose(whole[p], chunked[p], rel_tol=1e-12) for p in whole)
 
 
+def test_elo_splits_heavy_dates_and_tournaments_exactly(spark):
+    from courtside.operators import ratings
+
+    # Made-up matches: one date holds most of them, one tournament on it holds
+    # most of those, with a NULL winner and a self-match that must be skipped.
+    rows = [(20200106, "2020-0001", n, 10 + n % 7, 20 + n % 5) for n in range(1, 41)]
+    rows += [(20200106, "2020-0002", n, 20 + n % 3, 10 + n % 4) for n in range(1, 9)]
+    rows += [(20200106, "2020-0003", 1, 11, 12), (20191230, "2019-0900", 1, 12, 11), (20200113, "2020-0010", 2, 13, 10)]
+    rows += [(20200113, "2020-0010", 1, None, 10), (20200113, "2020-0010", 3, 14, 14)]
+    current = spark.createDataFrame(rows, "tourney_date int, tourney_id string, match_num int, winner_id long, loser_id long")
+    rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
+    for d, t, n, w, lo in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        if w is None or lo is None or w == lo:
+            continue
+        e = 1 / (1 + 10 ** ((rating[lo] - rating[w]) / 400))
+        rating[w] += 32 * (1 - e)
+        rating[lo] -= 32 * (1 - e)
+        played[w] += 1
+        played[lo] += 1
+    got = {r.player_id: (r.rating, r.matches) for r in ratings.elo_ratings(spark, current, chunk_matches=9).collect()}
+    assert set(got) == set(played)
+    for p, (r, k) in got.items():
+        assert k == played[p]
+        assert math.isclose(r, rating[p], rel_tol=1e-12)
+
+
 def test_trait_effects_match_newton_fit(spark, small):
     rows = _rows(
         f"SELECT winner_ht - loser_ht, winner_age - loser_age, ln(winner_rank) - ln(loser_rank) "
