@@ -17,6 +17,7 @@ from courtside.functions.columns import (
     break_point_save_share,
     is_missing_text,
     is_upset,
+    normalized_surface,
     ratio,
     serve_dominance,
     valid_match,
@@ -404,3 +405,49 @@ SELECT player_id, count(*)::BIGINT AS matches,
 FROM s WHERE player_id IS NOT NULL AND svpt > 0
 GROUP BY player_id
 """
+
+
+def serve_hold_rate_by_surface(current: DataFrame) -> DataFrame:
+    """Per player and surface: service games played, times broken and the share of service games held.
+
+    A break of serve is a break point faced and not saved, so breaks are
+    ``bpFaced - bpSaved`` (NULL counts as 0) and ``hold_rate = 1 - breaks /
+    service_games``, a ratio of sums over the player's matches.  Each match
+    gives the winner's ``w_*`` counts to the winner and the loser's ``l_*``
+    counts to the loser.  Surfaces are normalised (trimmed, one case); blank
+    surfaces and appearances without recorded service games are left out.
+    """
+    sides = stack_sides(
+        current.select(normalized_surface().alias("surface"), "winner_id", "loser_id",
+                       "w_SvGms", "l_SvGms", "w_bpFaced", "l_bpFaced", "w_bpSaved", "l_bpSaved"),
+        {
+            "player_id": ("winner_id", "loser_id"),
+            "games": ("w_SvGms", "l_SvGms"),
+            "faced": ("w_bpFaced", "l_bpFaced"),
+            "saved": ("w_bpSaved", "l_bpSaved"),
+        },
+        keep=("surface",),
+    ).where(F.col("player_id").isNotNull() & F.col("surface").isNotNull() & (F.col("games") > 0))
+    sums = sides.groupBy("player_id", "surface").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("games").alias("service_games"),
+        F.sum(F.coalesce("faced", F.lit(0)) - F.coalesce("saved", F.lit(0))).alias("breaks"),
+    )
+    return sums.select(
+        "player_id", "surface", "matches", "service_games", "breaks",
+        (F.lit(1.0) - ratio("breaks", "service_games")).alias("hold_rate"),
+    )
+
+
+SERVE_HOLD_RATE_BY_SURFACE_SQL = f"""
+WITH c AS (SELECT *, {Q.NORMALIZED_SURFACE} AS ns FROM {Q.current('tour_matches')}),
+s AS (
+  SELECT winner_id AS player_id, ns AS surface, w_SvGms AS games, w_bpFaced AS faced, w_bpSaved AS saved FROM c
+  UNION ALL
+  SELECT loser_id, ns, l_SvGms, l_bpFaced, l_bpSaved FROM c)
+SELECT player_id, surface, count(*)::BIGINT AS matches, sum(games)::BIGINT AS service_games,
+       sum(coalesce(faced, 0) - coalesce(saved, 0))::BIGINT AS breaks,
+       1 - sum(coalesce(faced, 0) - coalesce(saved, 0)) / sum(games) AS hold_rate
+FROM s WHERE player_id IS NOT NULL AND surface IS NOT NULL AND games > 0
+GROUP BY player_id, surface
+"""

@@ -24,6 +24,7 @@ from courtside.operators import (
     quality,
     rankings,
     ratings,
+    scores,
     serve,
     trends,
 )
@@ -97,6 +98,14 @@ def player_career_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.player_career_serve(_current(spark, data_dir))
 
 
+def serve_hold_rate_by_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serve.serve_hold_rate_by_surface(_current(spark, data_dir))
+
+
+def tiebreak_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.tiebreak_record(_current(spark, data_dir))
+
+
 # Frequencies and leaderboards
 
 
