@@ -112,6 +112,8 @@ def test_elo_splits_heavy_dates_and_tournaments_exactly(spark):
     rows += [(20200106, "2020-0002", n, 20 + n % 3, 10 + n % 4) for n in range(1, 9)]
     rows += [(20200106, "2020-0003", 1, 11, 12), (20191230, "2019-0900", 1, 12, 11), (20200113, "2020-0010", 2, 13, 10)]
     rows += [(20200113, "2020-0010", 1, None, 10), (20200113, "2020-0010", 3, 14, 14)]
+    # A second group of players who never meet the first.
+    rows += [(20200106, "2020-0004", n, 100 + n % 3, 103 - n % 2) for n in range(1, 7)]
     current = spark.createDataFrame(rows, "tourney_date int, tourney_id string, match_num int, winner_id long, loser_id long")
     rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
     for d, t, n, w, lo in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
@@ -122,11 +124,15 @@ def test_elo_splits_heavy_dates_and_tournaments_exactly(spark):
         rating[lo] -= 32 * (1 - e)
         played[w] += 1
         played[lo] += 1
-    got = {r.player_id: (r.rating, r.matches) for r in ratings.elo_ratings(spark, current, chunk_matches=9).collect()}
-    assert set(got) == set(played)
-    for p, (r, k) in got.items():
-        assert k == played[p]
-        assert math.isclose(r, rating[p], rel_tol=1e-12)
+    # Small chunks force splits inside the heavy date and tournament; a low
+    # split threshold replays each chunk's connected groups in separate tasks.
+    for chunk_matches, split_above in ((9, 1000), (1000, 3), (9, 3)):
+        result = ratings.elo_ratings(spark, current, chunk_matches=chunk_matches, split_above=split_above)
+        got = {r.player_id: (r.rating, r.matches) for r in result.collect()}
+        assert set(got) == set(played)
+        for p, (r, k) in got.items():
+            assert k == played[p]
+            assert math.isclose(r, rating[p], rel_tol=1e-12)
 
 
 def test_trait_effects_match_newton_fit(spark, small):
