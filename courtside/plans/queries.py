@@ -248,6 +248,10 @@ def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.season_leaders(_current(spark, data_dir))
 
 
+def bracket_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.bracket_progress(_current(spark, data_dir))
+
+
 def tournament_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.tournament_champions(_current(spark, data_dir))
 

@@ -22,7 +22,7 @@ JVM_ONLY = [
     "upset_matches", "player_win_loss", "head_to_head_records", "trait_win_rates", "season_leaders",
     "career_high_rank", "weeks_at_top", "weekly_rank_changes", "match_rank_asof_check", "column_profile",
     "blank_surface_check", "frequency_reconciliation", "source_file_stats", "serve_hold_rate_by_surface",
-    "tiebreak_record",
+    "tiebreak_record", "bracket_progress",
 ]
 
 
