@@ -61,13 +61,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_field(fields: Column, index: int, name: str, kind: str) -> Column:
-    """Field ``index`` (0-based) as the column's type; missing tokens and bad numbers are NULL."""
+def _typed_value(fields: Column, index: int, kind: str) -> Column:
     raw = F.get(fields, index)
     value = F.when(~raw.isin(*MISSING_TOKENS), raw)
-    if kind != "string":
-        value = value.try_cast(kind)
-    return value.alias(name)
+    return value if kind == "string" else value.try_cast(kind)
+
+
+def typed_field(fields: Column, index: int, name: str, kind: str) -> Column:
+    """Field ``index`` (0-based) as the column's type; missing tokens and bad numbers are NULL."""
+    return _typed_value(fields, index, kind).alias(name)
 
 
 def typed_columns(fields: Column | None = None) -> list[Column]:
@@ -87,10 +89,14 @@ def feed_quarantine(split: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        F.format_string("expected %d fields, found %d", F.lit(FIELD_COUNT), F.col("field_count")).alias("reason"),
+        _quarantine_reason().alias("reason"),
     )
 
 
+def _quarantine_reason() -> Column:
+    return F.format_string("expected %d fields, found %d", F.lit(FIELD_COUNT), F.col("field_count"))
+
+
 def parse_feed(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse feed lines in one pass and write typed rows and quarantine as Parquet.
 
@@ -98,16 +104,19 @@ def parse_feed(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFra
     the input, one write).  Returns the typed rows and the quarantine, read
     back from what was written.
     """
-    split = split_lines(lines)
-    good = split.where(F.col("outcome") == PARSED).select(
-        "outcome", "file_name", "line_no", *typed_columns(), F.lit(None).cast("string").alias("line"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    bad = feed_quarantine(split).select(
-        F.lit(QUARANTINED).alias("outcome"), "file_name", "line_no",
-        *[F.lit(None).cast(kind).alias(name) for name, kind in MATCH_FIELDS], "line", "reason",
-    )
-    good.unionByName(bad).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    split = split_lines(lines).where(F.col("outcome").isin(PARSED, QUARANTINED))
+    parsed = F.col("outcome") == PARSED
+    fields = F.col("fields")
+    # One projection gives both kinds of row: typed columns for parsed lines,
+    # the raw line and the reason for quarantined ones.
+    split.select(
+        "outcome",
+        "file_name",
+        "line_no",
+        *[F.when(parsed, _typed_value(fields, i, kind)).alias(name) for i, (name, kind) in enumerate(MATCH_FIELDS)],
+        F.when(~parsed, F.col("line")).alias("line"),
+        F.when(~parsed, _quarantine_reason()).alias("reason"),
+    ).write.mode("overwrite").partitionBy("outcome").parquet(out)
     stored = spark.read.parquet(out)
     rows = stored.where(F.col("outcome") == PARSED).select("file_name", "line_no", *[n for n, _ in MATCH_FIELDS])
     quarantine = stored.where(F.col("outcome") == QUARANTINED).select("file_name", "line_no", "line", "reason")
