@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ from courtside.sinks.writers import (
     sink_parquet,
     sink_parquet_partitioned,
     sink_parquet_single,
+    text_section,
+    write_text,
 )
 from courtside.sources import feed
 from courtside.sources.tables import MAIN, QUAL, label_draws, read_table
@@ -60,41 +61,7 @@ def _parquet_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-# Text artifacts
-
-
-def text_section(df: DataFrame, value: Column, num: Column | None = None, text: Column | None = None) -> DataFrame:
-    """Lines for a text artifact, with a numeric and a text sort key (ascending)."""
-    return df.select(
-        value.alias("value"),
-        (F.lit(0.0) if num is None else num).cast("double").alias("_num"),
-        (F.lit("") if text is None else text).cast("string").alias("_text"),
-    )
-
-
-def write_text(
-    spark: SparkSession,
-    path: str,
-    sections: Sequence[tuple[str | None, DataFrame]],
-    single_file: bool = True,
-) -> int:
-    """Write titled sections in order as text lines; returns the data lines written (titles excluded)."""
-    parts = []
-    titles = 0
-    for i, (title, lines) in enumerate(sections):
-        body = lines.select(F.lit(2 * i + 1).alias("_part"), "_num", "_text", "value")
-        if title is not None:
-            titles += 1
-            head = spark.range(1).select(
-                F.lit(2 * i).alias("_part"), F.lit(0.0).alias("_num"), F.lit("").alias("_text"), F.lit(title).alias("value")
-            )
-            body = head.unionByName(body)
-        parts.append(body)
-    ordered = reduce(DataFrame.unionByName, parts).orderBy("_part", "_num", "_text")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.select("value").write.mode("overwrite").text(path)
-    return spark.read.text(path).count() - titles
+# Text formatting
 
 
 def _fmt(fmt: str, *cols: Column | str) -> Column:
