@@ -126,8 +126,11 @@ def test_elo_splits_heavy_dates_and_tournaments_exactly(spark):
         played[lo] += 1
     # Small chunks force splits inside the heavy date and tournament; a low
     # split threshold replays each chunk's connected groups in separate tasks.
-    for chunk_matches, split_above in ((9, 1000), (1000, 3), (9, 3)):
-        result = ratings.elo_ratings(spark, current, chunk_matches=chunk_matches, split_above=split_above)
+    # Folding the update log into the base every two chunks gives the same ratings.
+    for chunk_matches, split_above, compact_every in ((9, 1000, 16), (1000, 3, 16), (9, 3, 2)):
+        result = ratings.elo_ratings(
+            spark, current, chunk_matches=chunk_matches, split_above=split_above, compact_every=compact_every
+        )
         got = {r.player_id: (r.rating, r.matches) for r in result.collect()}
         assert set(got) == set(played)
         for p, (r, k) in got.items():
