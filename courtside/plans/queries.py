@@ -354,6 +354,10 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(spark, _current(spark, data_dir))
 
 
+def surface_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.surface_elo_ratings(spark, _current(spark, data_dir))
+
+
 def trait_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.trait_effect_estimates(spark, _current(spark, data_dir))
 

@@ -92,6 +92,29 @@ def test_elo_matches_sequential_replay(spark, small):
         assert math.isclose(r, rating[p], rel_tol=1e-9) and math.isclose(pk, peak[p], rel_tol=1e-9)
 
 
+def test_surface_elo_matches_a_sequential_replay_per_surface(spark, small):
+    from courtside.functions import sql as Q
+
+    games = _rows(f"SELECT {Q.NORMALIZED_SURFACE} AS s, winner_id, loser_id "
+                  f"FROM ({CURRENT.format(path=small + '/tour_matches.parquet')}) "
+                  "WHERE winner_id IS NOT NULL AND loser_id IS NOT NULL AND tourney_date IS NOT NULL "
+                  "AND winner_id <> loser_id ORDER BY tourney_date, tourney_id, match_num")
+    rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
+    for s, w, lo in games:
+        if s is None:
+            continue
+        e = 1 / (1 + 10 ** ((rating[s, lo] - rating[s, w]) / 400))
+        rating[s, w] += 32 * (1 - e)
+        rating[s, lo] -= 32 * (1 - e)
+        played[s, w] += 1
+        played[s, lo] += 1
+    got = {(r.surface, r.player_id): (r.rating, r.matches) for r in Qy.surface_elo_ratings(spark, small).collect()}
+    assert set(got) == set(played)
+    for key, (r, k) in got.items():
+        assert k == played[key]
+        assert math.isclose(r, rating[key], rel_tol=1e-9)
+
+
 def test_elo_gives_the_same_result_in_small_chunks(spark, small):
     from courtside.operators import deliveries, ratings
     from courtside.sources.tables import read_matches
