@@ -98,8 +98,3 @@ def serve_dominance(prefix: str = "w_") -> Column:
 def break_point_save_share(prefix: str = "w_") -> Column:
     """Break points saved over break points faced for one side (a fraction)."""
     return ratio(f"{prefix}bpSaved", f"{prefix}bpFaced")
-
-
-def round_half_up(c: str | Column, scale: int) -> Column:
-    """Spark's ``round``: half away from zero on the value's shortest decimal form."""
-    return F.round(col(c), scale)

@@ -108,18 +108,6 @@ def ranking_versions(rankings: DataFrame) -> DataFrame:
     return distinct_rows.withColumn("versions", F.count(F.lit(1)).over(w))
 
 
-def clean_rankings(versions: DataFrame) -> DataFrame:
-    """Rows of the (date, player) pairs whose rows all agree, once each."""
-    return versions.where(F.col("versions") == 1).select("ranking_date", "rank", "player", "points")
-
-
-def conflicting_restatements(versions: DataFrame) -> DataFrame:
-    """Every distinct row of the (date, player) pairs stated with different values."""
-    return versions.where(F.col("versions") > 1).select(
-        "ranking_date", "rank", "player", "points", F.lit("conflicting restatement").alias("reason")
-    )
-
-
 RANKINGS_CLEAN_SQL = """
 SELECT ranking_date, any_value(rank) AS rank, player, any_value(points) AS points
 FROM (SELECT DISTINCT ranking_date, rank, player, points FROM rankings)

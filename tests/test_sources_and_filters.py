@@ -89,3 +89,18 @@ def test_row_filters_keep_exactly_the_stated_rows(spark):
     assert _ids(cleaning.filter_upsets(m)) == [1, 5, 8, 10]
     assert _ids(cleaning.filter_defined_ratios(m)) == [1, 5, 8]
     assert cleaning.project_match_columns(m, ["winner_id", "surface"]).columns == ["winner_id", "surface"]
+
+
+def test_lazy_feed_views_equal_the_written_parse(spark, data_root):
+    from courtside.sources import feed
+    from courtside.sources.tables import read_table
+
+    lines = read_table(spark, os.path.join(data_root, "odd"), "match_lines")
+    rows, quarantine = feed.parse_feed(spark, lines, os.path.join(tempfile.mkdtemp(prefix="run-"), "parsed"))
+    split = feed.split_lines(lines)
+
+    def keyed(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0], r[1]))
+
+    assert keyed(feed.feed_rows(split)) == keyed(rows)
+    assert keyed(feed.feed_quarantine(split)) == keyed(quarantine.select("file_name", "line_no", "line", "reason"))
