@@ -91,3 +91,13 @@ def test_register_is_broadcast_only_within_its_bound(spark, data_dir):
 def test_current_matches_limit_versions_before_the_shuffle(spark, data_dir):
     text = plan(Qy.player_win_loss(spark, data_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_column_pruning_reaches_through_the_current_match_window(spark, data_dir):
+    text = plan(Qy.player_win_loss(spark, data_dir))
+    match_scans = [s for s in scans(text) if "tour_matches" in s]
+    assert match_scans
+    for scan in match_scans:
+        schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
+        read = {field.split(":")[0] for field in schema.split(",")}
+        assert read == {"tourney_id", "match_num", "winner_id", "loser_id", "loaded_at"}, read
