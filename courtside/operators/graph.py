@@ -51,19 +51,19 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
+        # The label before this round travels along as ``old``, so the
+        # change check is a scan of the checkpoint, not another join.
         stepped = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
         jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
         nxt = (
             stepped.join(jump, "label", "left")
-            .select("node", F.least("label", F.coalesce("jumped", "label")).alias("label"))
+            .select("node", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
 
