@@ -199,4 +199,4 @@ def test_approximate_counts_and_quantiles_are_within_bounds(spark, small):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             target = math.ceil(q * len(values))
             positions = [i + 1 for i, x in enumerate(values) if x == v]
-            assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * len(values))
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * len(values)
