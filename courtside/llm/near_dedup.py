@@ -124,10 +124,10 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``src, dst`` of a node and a pivot it shares a bucket with, where their signatures agree roughly.
+    """Links that join every node with the pivots it shares a bucket with, where their signatures agree roughly.
 
-    The pivot of a bucket is the node with the smallest value of a hash that
-    differs from table to table, so a node meets many pivots.
+    The pivot of a bucket is its smallest node.  Buckets of one large group mostly
+    share their pivots, so the distinct pairs stay few for each node.
     """
     sketches = nodes.select("node", F.explode(F.concat("left", "right")).alias("sketch"))
     shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
@@ -137,18 +137,23 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     )
     keys = sides.select("node", "right", F.explode("left").alias("l")).select("node", "l", F.explode("right").alias("r"))
     keyed = keys.select("node", F.xxhash64("l", "r").alias("key"))
-    place = F.struct(F.xxhash64("key", "node").alias("h"), F.col("node").alias("pivot"))
-    pivots = keyed.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pivots = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = (
-        keyed.join(pivots.select("key", F.col("first.pivot").alias("pivot")), "key")
+        keyed.join(pivots.drop("n"), "key")
         .where("node != pivot")
-        .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst"))
+        .select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
         .distinct()
     )
     signed = pairs.join(nodes.select(F.col("node").alias("src"), F.col("signature").alias("s")), "src").join(
         nodes.select(F.col("node").alias("dst"), F.col("signature").alias("t")), "dst"
     )
-    return signed.select("src", "dst", "s", "t").mapInArrow(_agreeing, "src bigint, dst bigint")
+    alike = signed.select("src", "dst", "s", "t").mapInArrow(_agreeing, "src bigint, dst bigint")
+    # A chain through a node's pivots connects what its pairs connect, and nodes with the same pivots share its links.
+    chains = alike.groupBy("dst").agg(F.collect_set("src").alias("pivots")).select(
+        F.array_sort(F.array_append("pivots", F.col("dst"))).alias("chain")
+    )
+    steps = F.arrays_zip(F.slice("chain", F.lit(1), F.size("chain") - 1).alias("src"), F.slice("chain", F.lit(2), F.size("chain") - 1).alias("dst"))
+    return chains.select(F.inline(steps)).toDF("src", "dst").distinct()
 
 
 def link_sets(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
