@@ -79,15 +79,17 @@ def mark_shares(marks: np.ndarray, buckets: np.ndarray, docs: np.ndarray, n_docs
     return doc, mark, share, share / total * np.log(np.maximum(total / LEAST_SHARE, 1))
 
 
-def find_marks(buckets: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def find_marks(pairs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Sorted buckets of words that mark toxic documents, at most ``MAX_MARKS``.
 
+    ``pairs`` holds ``document * BUCKETS + bucket`` once for each bucket of a document.
+
     Candidates occur in toxic documents far more often than chance allows, by a
     log-likelihood ratio.  They are taken in order of the toxic documents they
     explain; a document counts half as much after each mark taken from it, so
     the many words that copies of one document share don't crowd out the rest.
     """
-    doc, bucket = np.divmod(np.unique(docs * BUCKETS + buckets), BUCKETS)
+    doc, bucket = np.divmod(pairs, BUCKETS)
     bad = np.bincount(bucket[toxic[doc]], minlength=BUCKETS)
     all_docs = np.bincount(bucket, minlength=BUCKETS)
     usual = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-6, 1 - 1e-6)
@@ -141,11 +143,26 @@ def fit_grades(
 
 def train_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Find the marks, grade the examples and fit the model."""
-    buckets, docs, n_docs = word_buckets(pa.array(texts, pa.string()))
-    marks = find_marks(buckets, docs, toxic)
-    doc, mark, share, value = mark_shares(marks, buckets, docs, n_docs)
+    n_docs = len(texts)
+    table = pa.record_batch([pa.array(texts, pa.string())], ["text"])
+
+    def scanned() -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+        """Words of a few texts at a time, with the number of the first text."""
+        first = 0
+        for part in bounded_batches([table]):
+            yield first, *word_buckets(part["text"])
+            first += part.num_rows
+
+    found = [np.unique((docs + first) * BUCKETS + buckets) for first, buckets, docs, _ in scanned()]
+    marks = find_marks(np.concatenate(found or [np.zeros(0, np.int64)]), toxic)
+    del found
     if not len(marks):
         return ToxicityModel(marks, np.zeros(0), np.arange(GRADES - 1) + 10.0)
+    parts = []
+    for first, buckets, docs, n in scanned():
+        doc, mark, share, value = mark_shares(marks, buckets, docs, n)
+        parts.append((doc + first, mark, share, value))
+    doc, mark, share, value = (np.concatenate(column) for column in zip(*parts))
     total = np.bincount(doc, share, minlength=n_docs)
     cuts = np.quantile(total[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grades = np.where(toxic, 1 + np.searchsorted(cuts, total), 0)
