@@ -71,8 +71,8 @@ def _fmt(fmt: str, *cols: Column | str) -> Column:
 
 
 def _num(c: str, digits: int) -> Column:
-    """A rounded number as fixed-point text (rounded first, so text and value agree)."""
-    return F.format_string(f"%.{digits}f", F.round(F.col(c), digits))
+    """A rounded number as fixed-point text (rounded first, so text and value agree); NULL stays NULL."""
+    return F.when(F.col(c).isNotNull(), F.format_string(f"%.{digits}f", F.round(F.col(c), digits)))
 
 
 def _feed_rows(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -223,8 +223,7 @@ def exploration_report(spark: SparkSession, data_dir: str, out: str, seed: int =
 
     tasks = []
     for name in ("tour_matches", "qual_matches", "players", "rankings"):
-        table = quality.with_storage_position(read_table(spark, data_dir, name))
-        sample = quality.sample_rows(table, quality.STORAGE_POSITION, n=n, seed=seed)
+        sample = quality.sample_rows(read_table(spark, data_dir, name), n=n, seed=seed)
         tasks.append((f"sample_{name}", single_csv(sample, f"sample_{name}")))
     matches = read_table(spark, data_dir, "tour_matches")
     bounded = {

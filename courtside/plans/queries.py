@@ -307,8 +307,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 131) -> DataFrame:
-    positioned = quality.with_storage_position(read_rankings(spark, data_dir))
-    return quality.sample_rows(positioned, quality.STORAGE_POSITION, n=n, seed=seed)
+    return quality.sample_rows(read_rankings(spark, data_dir), n=n, seed=seed)
 
 
 def source_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

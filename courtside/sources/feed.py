@@ -61,10 +61,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _typed_value(fields: Column, index: int, kind: str) -> Column:
     raw = F.get(fields, index)
     value = F.when(~raw.isin(*MISSING_TOKENS), raw)
-    return value if kind == "string" else value.try_cast(kind)
+    # A cast alone would also read "12d" and "NaN" as numbers.
+    return value if kind == "string" else F.when(value.rlike(NUMBER), value).try_cast(kind)
 
 
 def typed_field(fields: Column, index: int, name: str, kind: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtside.operators import countries, frequency, quality, serve
 from courtside.plans import jobs, maintenance
 from courtside.plans import queries as Qy
+from courtside.sources import feed
 from courtside.sources.tables import read_draws, read_matches, read_players, read_table
 from courtside.streaming import wins
 
@@ -84,15 +85,21 @@ def test_exploration_samples_repeat_with_the_same_seed(spark, small):
     assert man["freq_surface"] == frequency.surface_frequency(read_matches(spark, small)).count()
 
 
-def test_sample_rows_is_exact_seeded_and_partitioning_free(spark, small):
-    positioned = quality.with_storage_position(read_table(spark, small, "rankings"))
-    a = quality.sample_rows(positioned, quality.STORAGE_POSITION, n=500, seed=3)
-    b = quality.sample_rows(positioned.repartition(7), quality.STORAGE_POSITION, n=500, seed=3)
-    c = quality.sample_rows(positioned, quality.STORAGE_POSITION, n=500, seed=4)
-    assert a.count() == 500
-    assert _same(a, b)
-    assert not _same(a, c)
-    assert quality.sample_rows(positioned, quality.STORAGE_POSITION, n=10**7, seed=3).count() == positioned.count()
+def test_sample_rows_is_exact_seeded_and_the_same_in_any_file_layout(spark, small, tmp_path):
+    rankings = read_table(spark, small, "rankings")
+    rankings.repartition(5).write.parquet(f"{tmp_path}/five")
+    five = spark.read.parquet(f"{tmp_path}/five")
+    sample = quality.sample_rows(rankings, n=500, seed=3)
+    assert sample.count() == 500
+    assert _same(sample, quality.sample_rows(five, n=500, seed=3))
+    assert not _same(sample, quality.sample_rows(rankings, n=500, seed=4))
+    assert _same(quality.sample_rows(rankings, n=10**7, seed=3), rankings)
+
+
+def test_number_fields_reject_text_that_a_cast_would_accept(spark):
+    fields = spark.createDataFrame([(["12d", "NaN", "12.5", "7"],)], "f array<string>")
+    row = fields.select(*(feed.typed_field(fields["f"], i, f"c{i}", "double") for i in range(4))).first()
+    assert tuple(row) == (None, None, 12.5, 7.0)
 
 
 def test_evidence_pack_counts_match_queries(spark, small):
