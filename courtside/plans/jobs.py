@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators import careers, cleaning, countries, frequency, quality, serve, trends
@@ -86,6 +86,8 @@ def evidence_pack(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     rows = _feed_rows(spark, lines, f"{out}/_parsed")
     data_lines = lines.where(F.col("line_no") != 1).agg(F.count(F.lit(1)).alias("n"))
     first = _first_lines(lines, 5)
+    # The same order as the query; at most 20 rows pass through this window.
+    best_first = Window.orderBy(F.desc("win_rate"), F.desc_nulls_last("ioc"))
     best = countries.top_countries_by_win_rate(rows)
     aces = serve.ace_rate_by_outcome(rows)
     heights = trends.height_by_decade(rows)
@@ -105,8 +107,8 @@ def evidence_pack(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
             False,
         ),
         "ioc_winrate_best20": (
-            [("ioc\twin_rate", text_section(best, _fmt("%s\t%s", "ioc", _num("win_rate", 6)), num=-F.col("win_rate"),
-                                            text=F.col("ioc")))],
+            [("ioc\twin_rate", text_section(best, _fmt("%s\t%s", "ioc", _num("win_rate", 6)),
+                                            num=F.row_number().over(best_first)))],
             True,
         ),
         "ace_rates": (
