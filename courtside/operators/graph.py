@@ -4,9 +4,9 @@ Both algorithms iterate DataFrame joins and aggregations until a fixed
 point.  Iterations keep their state as a DataFrame with one row per player;
 lineage is cut with reliable ``checkpoint()`` to ``spark.checkpoint.dir``,
 so a lost executor costs at most the iterations since the last checkpoint.
-Message passing joins the edge list with the per-node state on the edge's
-source; a player with a very large number of opponents skews that join, and
-adaptive execution splits the skewed partitions.  The per-destination sums
+Message passing is an inner join of the edge list with the per-node state on
+the edge's source; where a player with a very large number of opponents skews
+it, adaptive execution splits the partition on the edges' side.  The per-destination sums
 and minimums are combined map-side before the shuffle.
 """
 
@@ -17,7 +17,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import lookup_side
 from courtside.session import checkpoint_root
 
 
@@ -72,7 +71,7 @@ def competition_components(spark: SparkSession, matches: DataFrame) -> DataFrame
     """Per player who met another: the smallest id in their connected group and the group's size."""
     comp = connected_components(spark, player_edges(matches))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(lookup_side(sizes), "component").select(
+    return comp.join(sizes, "component").select(
         F.col("node").alias("player_id"), "component", "size"
     )
 
@@ -81,9 +80,9 @@ def _pagerank_block_sql(ranks_view: str, shares_view: str, steps: int, teleport:
     """SQL for ``steps`` chained steps ``y <- teleport + damping * P^T y``; rows ``(node, pr, prev)``.
 
     Each step reads the previous one once: a node sends ``pr * share`` along
-    its out-edges and its own ``pr`` to itself (as ``prev``), so every node,
-    with or without in-edges, gets a row and the plan grows linearly with
-    the number of steps.  The per-destination sums are combined map-side.
+    its edges.  Every node has an edge with share 0 to itself, which carries its
+    own ``pr`` (as ``prev``) and gives nodes without in-edges a row, so an inner
+    join suffices and the plan grows linearly with the number of steps.  The per-destination sums are combined map-side.
     One statement per block is analysed once, however many steps it chains.
     """
     ctes = []
@@ -93,12 +92,9 @@ def _pagerank_block_sql(ranks_view: str, shares_view: str, steps: int, teleport:
             f"""s{i} AS (
   SELECT node, {teleport!r}D + {damping!r}D * sum(c) AS pr, max(prev) AS prev
   FROM (
-    SELECT inline(array(
-      named_struct('node', e.dst, 'c', r.pr * e.share, 'prev', CAST(NULL AS DOUBLE)),
-      named_struct('node', r.node, 'c', 0D, 'prev', r.pr)))
-    FROM {source} r LEFT JOIN {shares_view} e ON r.node = e.src
+    SELECT e.dst AS node, r.pr * e.share AS c, CASE WHEN e.src = e.dst THEN r.pr END AS prev
+    FROM {source} r JOIN {shares_view} e ON r.node = e.src
   ) m
-  WHERE node IS NOT NULL
   GROUP BY node
 )"""
         )
@@ -110,7 +106,7 @@ def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
+    tolerance: float = 5e-5,
     steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank over weighted directed ``(src, dst, weight)`` edges; scores sum to 1.
@@ -123,22 +119,20 @@ def pagerank(
 
     Steps are chained ``steps_per_checkpoint`` at a time into one plan, then
     the state (one row per node) is written with a reliable ``checkpoint()``
-    and the largest relative change ``delta`` of the last step is checked.
-    Each step shrinks the distance to the fixed point by the factor ``d``, so
-    that distance is at most ``delta * d / (1 - d)``; the loop stops once this
-    bound is below ``tolerance`` (relative).
+    and the summed change ``delta`` of the last step is checked.  Each step
+    shrinks the summed distance to the fixed point by the factor ``d``, so no
+    node is further from it than ``delta * d / (1 - d)``.  No score is below
+    ``(1 - d)/N``; the loop stops once the bound is below ``tolerance`` times that.
     """
     checkpoint_root(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    nodes = edges.select(F.inline(F.array(F.struct(F.col("src").alias("node")), F.struct(F.col("dst").alias("node")))))
+    nodes = nodes.distinct().checkpoint()
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
     shares = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .checkpoint()
-    )
-    nodes = (
-        shares.select(F.col("src").alias("node"))
-        .unionByName(shares.select(F.col("dst").alias("node")))
-        .distinct()
+        .unionByName(own)
         .checkpoint()
     )
     n = nodes.count()
@@ -153,9 +147,9 @@ def pagerank(
         while True:
             ranks.createOrReplaceTempView(ranks_view)
             step = spark.sql(block).checkpoint()
-            delta = step.agg(F.max(F.abs(F.col("pr") - F.col("prev")) / F.col("pr"))).first()[0]
+            delta = step.agg(F.sum(F.abs(F.col("pr") - F.col("prev")))).first()[0]
             ranks = step.select("node", "pr")
-            if delta is None or delta * damping / (1.0 - damping) < tolerance:
+            if delta * damping / (1.0 - damping) < tolerance * (1.0 - damping) / n:
                 break
     finally:
         spark.catalog.dropTempView(shares_view)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import impute_player_height
-from courtside.operators.joins import lookup_side
 
 TRAIT_FEATURES = ["height_diff", "age_diff", "log_rank_ratio"]
 
@@ -139,10 +138,8 @@ def serve_history(current: DataFrame) -> DataFrame:
 
 def outcome_examples(current: DataFrame, players: DataFrame) -> DataFrame:
     """Two examples per current match with both ranks, features as own-minus-opponent differences."""
-    reg = lookup_side(
-        impute_player_height(players).select(
-            "player_id", F.col("height").alias("reg_ht"), (F.col("hand") == "L").cast("double").alias("lefty")
-        )
+    reg = impute_player_height(players).select(
+        "player_id", F.col("height").alias("reg_ht"), (F.col("hand") == "L").cast("double").alias("lefty")
     )
     hist = serve_history(current)
     kept = current.where(

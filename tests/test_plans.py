@@ -73,16 +73,13 @@ def test_winner_and_loser_sides_come_from_one_scan(spark, data_dir):
     assert "Generate inline" in text
 
 
-def test_register_is_broadcast_only_within_its_bound(spark, data_dir):
+def test_register_is_broadcast_only_where_spark_finds_it_small(spark, data_dir):
     matches, players = read_matches(spark, data_dir), read_players(spark, data_dir)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastExchange" in plan(joins.with_winner_bio(matches, players))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     try:
-        small = joins.player_lookup(players, "hand")
-        assert "BroadcastExchange" in plan(matches.join(small, matches.winner_id == small.player_id, "left"))
-        # A bound below the register's size: the lookup side stays a shuffle join.
-        large = joins.player_lookup(players, "hand", max_rows=10)
-        text = plan(matches.join(large, matches.winner_id == large.player_id, "left"))
+        text = plan(joins.with_winner_bio(matches, players))
         assert "BroadcastExchange" not in text and "SortMergeJoin" in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
