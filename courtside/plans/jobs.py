@@ -164,7 +164,7 @@ def scouting_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFram
     tier_section = ("scout_rank\tplayers", text_section(tier_counts, _fmt("%s\t%d", "scout_rank", "players"), num=tier_order))
     monthly = trends.monthly_summary(typed)
     signals = frequency.top_win_signals(typed)
-    raw5 = _first_rows(lines.where(F.col("line_no") != 1), 5)
+    raw5 = _first_rows(lines, 5)
     clean5 = _first_rows(cleaned, 5)
     filt10 = _first_rows(filtered, 10)
     sections = {
@@ -259,15 +259,15 @@ def ingest_and_profile(spark: SparkSession, data_dir: str, out: str) -> DataFram
     copies = {name: spark.read.parquet(f"{out}/{name}") for name in names}
     matches, players = copies["tour_matches"], copies["players"]
 
-    def parquet_and_csv(df: DataFrame, name: str) -> Callable[[], tuple[int, int]]:
-        def task() -> tuple[int, int]:
+    def parquet_and_csv(df: DataFrame, name: str) -> Callable[[], int]:
+        def task() -> int:
             rows = parquet(df, name, single=True)()
             sink_csv_single(spark.read.parquet(f"{out}/{name}"), f"{out}/{name}_csv")
-            return rows, _csv_rows(spark, f"{out}/{name}_csv")
+            return rows
 
         return task
 
-    second = write_artifacts([
+    counts += write_artifacts([
         ("players_clean", parquet(cleaning.impute_player_height(players), "players_clean")),
         ("matches_clean", parquet(cleaning.impute_match_heights(cleaning.fill_default_entry(matches), players), "matches_clean")),
         ("upsets", parquet(careers.upset_matches(matches, players), "upsets")),
@@ -277,11 +277,6 @@ def ingest_and_profile(spark: SparkSession, data_dir: str, out: str) -> DataFram
         ("blank_surface_check", parquet(quality.blank_surface_check(matches), "blank_surface_check", single=True)),
         ("frequency_reconciliation", parquet(quality.frequency_reconciliation(matches), "frequency_reconciliation", single=True)),
     ])
-    for name, rows in second:
-        if isinstance(rows, tuple):
-            counts += [(name, rows[0]), (f"{name}_csv", rows[1])]
-        else:
-            counts.append((name, rows))
 
     # Read back what was written: the check is on the stored tables.
     null_check = quality.column_profile(spark.read.parquet(f"{out}/matches_clean"), ["winner_ht", "loser_ht"]).unionByName(
@@ -294,14 +289,9 @@ def ingest_and_profile(spark: SparkSession, data_dir: str, out: str) -> DataFram
 def serve_analysis(spark: SparkSession, main: DataFrame, qual: DataFrame, players: DataFrame, out: str) -> DataFrame:
     """Break points by level, serve dominance by surface, volatility, upset gaps and wins by country.
 
-    The 22 columns the analyses read are projected once from both draws and
-    written as one Parquet input that every artifact reads back.
+    Every artifact scans the matches for the few columns that it needs.
     """
-    cols = ["tourney_id", "match_num", "loaded_at", *cleaning.SERVE_ANALYSIS_COLUMNS]
-    projected = label_draws(main.select(*cols), qual.select(*cols))
-    shared = f"{out}/_serve_input"
-    projected.write.mode("overwrite").parquet(shared)
-    draws = spark.read.parquet(shared)
+    draws = label_draws(main, qual)
     bps = serve.break_point_save_by_level(draws)
     dom = serve.serve_dominance_by_surface(draws)
     main_only = draws.where(F.col("draw") == MAIN)
@@ -309,7 +299,7 @@ def serve_analysis(spark: SparkSession, main: DataFrame, qual: DataFrame, player
     def partitioned(df: DataFrame, name: str, by: list[str]) -> Callable[[], int]:
         def task() -> int:
             sink_parquet_partitioned(df, f"{out}/{name}", by)
-            return read_parquet_like(spark, f"{out}/{name}", df).count()
+            return read_parquet_like(spark, f"{out}/{name}", df, by).count()
 
         return task
 

@@ -6,73 +6,81 @@ key" is associative, commutative and idempotent, so merging deliveries in
 any number of batches, in any order, or merging a batch twice, leaves the
 same table as one merge of everything.
 
-The table is stored as numbered snapshots.  A merge reads the newest
-committed snapshot, writes the merged rows to a fresh snapshot folder and
-then commits it by writing a small marker file.  A run that stops before its
-marker is written leaves an uncommitted folder that readers ignore and the
-next merge never reuses, so a restart neither loses nor duplicates rows.
-On a table format with MERGE support the same merge becomes one statement.
+The table is kept in buckets by tournament.  A merge reads and rewrites only the
+buckets that its batch touches, in a new folder, and then commits by adding one
+small file that lists the current folder of every bucket.  That file appears
+whole or not at all, so a run that stops at any point leaves the last committed
+table as it was, and the next merge goes on from there.  Replaced folders stay
+until the owner of the table removes them.  Merges into one table run one at a
+time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from courtside.operators.deliveries import current_draws
 from courtside.operators.rankings import ranking_versions
-from courtside.sources.tables import MATCH_COLUMNS
+from courtside.sources.tables import MATCH_COLUMNS, MATCH_SCHEMA
 from courtside.functions import sql as Q
 
 CURRENT_COLUMNS = ["draw", *MATCH_COLUMNS, "loaded_at"]
+CURRENT_SCHEMA = StructType([StructField("draw", StringType()), *(MATCH_SCHEMA[c] for c in CURRENT_COLUMNS[1:])])
 
 
-def _latest_commit(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """(version, snapshot path) of the newest commit marker, or (0, None) when nothing is committed."""
+# Number of buckets of a new table; a table keeps the number it was made with.
+BUCKETS = 16
+COMMIT_SCHEMA = "version long, buckets int, folders map<int, string>"
+
+
+def _latest_commit(spark: SparkSession, root: str) -> tuple[int, int, dict[int, str]]:
+    """Version, number of buckets and folder of each bucket as last committed."""
     try:
-        markers = spark.read.text(f"{root}/_commits/*")
-    except AnalysisException:
-        return 0, None
-    parts = F.split("value", "\t")
-    row = markers.agg(
-        F.max(parts[0].cast("int")).alias("version"), F.max_by(parts[1], parts[0].cast("int")).alias("path")
-    ).first()
-    if row is None or row["version"] is None:
-        return 0, None
-    return row["version"], row["path"]
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, BUCKETS, {}
+    newest = commits.orderBy(F.desc("version")).first()
+    return (0, BUCKETS, {}) if newest is None else (newest["version"], newest["buckets"], newest["folders"])
 
 
-def _commit(spark: SparkSession, root: str, version: int, path: str) -> None:
-    marker = spark.createDataFrame([(f"{version}\t{path}",)], "value string")
-    marker.coalesce(1).write.mode("errorifexists").text(f"{root}/_commits/{version:012d}")
+def _read_buckets(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot of the current-match table, or None if there is none."""
-    _, path = _latest_commit(spark, root)
-    return None if path is None else spark.read.parquet(path)
+    """The current-match table as last committed, or None if there is none."""
+    version, _, folders = _latest_commit(spark, root)
+    return _read_buckets(spark, CURRENT_SCHEMA, folders.values()) if version else None
 
 
 def merge_deliveries(spark: SparkSession, root: str, deliveries: DataFrame) -> DataFrame:
     """Merge labelled deliveries (a ``draw`` column plus the match columns) into the table at ``root``.
 
-    Returns the new committed snapshot.  A delivery older than the stored
-    row of its key never replaces it; ties on ``loaded_at`` are copies.
+    Returns the committed table.  A delivery older than the stored row of its key
+    never replaces it; ties on ``loaded_at`` are copies.
     """
+    version, buckets, folders = _latest_commit(spark, root)
+    bucket = F.pmod(F.xxhash64("tourney_id"), F.lit(buckets)).cast("int")
     batch = deliveries.select(*CURRENT_COLUMNS)
-    version, stored_path = _latest_commit(spark, root)
-    stored = None if stored_path is None else spark.read.parquet(stored_path)
-    merged = current_draws(batch if stored is None else stored.select(*CURRENT_COLUMNS).unionByName(batch))
-    # A fresh folder per attempt: a stopped run's leftovers are never reused or read.
-    path = f"{root}/snapshots/{version + 1:012d}-{uuid.uuid4().hex[:12]}"
-    # The de-duplication already hash-partitions by the full match key, so
-    # the files stay balanced even when one tournament holds most rows.
-    merged.write.mode("errorifexists").parquet(path)
-    _commit(spark, root, version + 1, path)
-    return spark.read.parquet(path)
+    touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+    stored = _read_buckets(spark, CURRENT_SCHEMA, [folders[b] for b in touched if b in folders])
+    merged = current_draws(stored.unionByName(batch)).withColumn("bucket", bucket)
+    # A folder of its own for each attempt: what a stopped run left is never read.
+    name = f"{version + 1:012d}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{root}/data/{name}"
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(attempt)
+    folders = folders | {b: f"{attempt}/bucket={b}" for b in touched}
+    commit = spark.createDataFrame([(version + 1, buckets, folders)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.parquet(f"{root}/commits/{name}")
+    return _read_buckets(spark, CURRENT_SCHEMA, folders.values())
 
 
 MATCH_DELIVERY_UPSERT_SQL = f"""
@@ -93,7 +101,7 @@ def clean_rankings_job(spark: SparkSession, rankings: DataFrame, out: str) -> tu
         "ranking_date", "rank", "player", "points",
     )
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(tagged.schema).parquet(out)
     clean = stored.where(F.col("outcome") == "clean").select("ranking_date", "rank", "player", "points")
     quarantine = stored.where(F.col("outcome") == "quarantined").select(
         "ranking_date", "rank", "player", "points", F.lit("conflicting restatement").alias("reason")

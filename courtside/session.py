@@ -10,6 +10,7 @@ the option themselves.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/courtside/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a job over one data folder: the same in every run and session.
+
+    Runs of the job find there what earlier ones wrote, to replace it or to go on
+    from it.  Two runs over the same data must not overlap.
+    """
+    # Spark adds a folder per session to the configured one; that part is left out.
+    root = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark).rsplit("/", 1)[0]
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/courtside/{name}-{source}"
+
+
 def build_session(app_name: str = "courtside", master: str | None = None) -> SparkSession:
     """Session with the settings the operators assume (UTC, AQE, no UI).
 

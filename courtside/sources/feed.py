@@ -113,15 +113,16 @@ def parse_feed(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFra
     fields = F.col("fields")
     # One projection gives both kinds of row: typed columns for parsed lines,
     # the raw line and the reason for quarantined ones.
-    split.select(
+    typed = split.select(
         "outcome",
         "file_name",
         "line_no",
         *[F.when(parsed, _typed_value(fields, i, kind)).alias(name) for i, (name, kind) in enumerate(MATCH_FIELDS)],
         F.when(~parsed, F.col("line")).alias("line"),
         F.when(~parsed, _quarantine_reason()).alias("reason"),
-    ).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    stored = spark.read.parquet(out)
+    )
+    typed.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(typed.schema).parquet(out)
     rows = stored.where(F.col("outcome") == PARSED).select("file_name", "line_no", *[n for n, _ in MATCH_FIELDS])
     quarantine = stored.where(F.col("outcome") == QUARANTINED).select("file_name", "line_no", "line", "reason")
     return rows, quarantine

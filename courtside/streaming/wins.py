@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 
 from courtside.sources.tables import MATCH_SCHEMA
 
+# Input of one micro-batch where the caller sets no number of files.
+BATCH_BYTES = 64 << 30
+
 MATCH_KEY = ["tourney_id", "match_num"]
 UPDATE_SCHEMA = "tourney_id string, match_num int, loaded_us long, winner_id long"
 
@@ -75,7 +78,9 @@ def wins_from_updates(spark: SparkSession, out: str) -> DataFrame:
     """Current wins per player from the written match updates (players with no current win are omitted)."""
     try:
         updates = spark.read.schema(UPDATE_SCHEMA + ", batch long").parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "winner_id long, wins long")
     return (
         _latest(updates)
@@ -94,6 +99,8 @@ def read_delivery_stream(
         reader = reader.option("basePath", base_path)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)
 
 

@@ -48,11 +48,11 @@ def test_serve_analysis_round_trips_partitioned_artifacts(spark, small):
 
 def test_serve_analysis_keeps_blank_surface_partitions(spark):
     out = tempfile.mkdtemp(prefix="run-")
-    rows = spark.createDataFrame([(" ", 1.0), (None, 2.0), ("Hard ", 3.0)], "surface string, avgSD double")
+    rows = spark.createDataFrame([(" ", 1.0), (None, 2.0), ("Hard ", 3.0), ("", 4.0)], "surface string, avgSD double")
     from courtside.sinks.writers import read_parquet_like, sink_parquet_partitioned
 
     sink_parquet_partitioned(rows, out + "/p", ["surface"])
-    back = read_parquet_like(spark, out + "/p", rows).select("surface", "avgSD")
+    back = read_parquet_like(spark, out + "/p", rows, ["surface"])
     assert _same(back, rows)
 
 
@@ -68,7 +68,8 @@ def test_ingest_and_profile_copies_equal_inputs_and_checks_pass(spark, small):
     assert spark.read.parquet(f"{out}/frequency_reconciliation").first().is_equal
     csv_files = [f for f in os.listdir(f"{out}/surface_frequency_csv") if f.endswith(".csv")]
     assert len(csv_files) == 1
-    assert man["top_100_players"] == 100 == man["top_100_players_csv"]
+    assert man["top_100_players"] == 100 and "top_100_players_csv" not in man
+    assert spark.read.option("header", True).csv(f"{out}/top_100_players_csv").count() == 100
 
 
 def test_exploration_samples_repeat_with_the_same_seed(spark, small):
@@ -138,9 +139,17 @@ def test_upsert_is_order_free_idempotent_and_restart_safe(spark, small):
     # Later batches first, and one batch merged twice.
     for b in (2, 0, 1, 1):
         maintenance.merge_deliveries(spark, root, draws.where(bucket == b))
-    # A stopped run: a snapshot folder written but never committed.
-    draws.limit(5).write.parquet(f"{root}/snapshots/999999999999-stopped")
-    final = maintenance.read_current_table(spark, root)
+    # Made-up traces of stopped runs: data never committed, and a commit stopped while it was written.
+    draws.limit(5).write.parquet(f"{root}/data/999999999999-stopped/bucket=0")
+    os.makedirs(f"{root}/commits/999999999999-stopped/_temporary/0")
+    with open(f"{root}/commits/999999999999-stopped/_temporary/0/part-0.parquet", "wb") as half:
+        half.write(b"PAR1")
+    # A small batch leaves the files of other buckets as they are.
+    before = set(maintenance.read_current_table(spark, root).inputFiles())
+    one = draws.where(F.col("tourney_id") == draws.first()["tourney_id"])
+    final = maintenance.merge_deliveries(spark, root, one)
+    kept = before & set(final.inputFiles())
+    assert len(before) > len(kept) > len(before) // 2
     assert _same(final.select(*whole.columns), whole)
     assert final.count() == draws.select("draw", "tourney_id", "match_num").distinct().count()
 

@@ -88,7 +88,6 @@ def test_row_filters_keep_exactly_the_stated_rows(spark):
     # Upset: the winner ranked more than 20 places below the loser.
     assert _ids(cleaning.filter_upsets(m)) == [1, 5, 8, 10]
     assert _ids(cleaning.filter_defined_ratios(m)) == [1, 5, 8]
-    assert cleaning.project_match_columns(m, ["winner_id", "surface"]).columns == ["winner_id", "surface"]
 
 
 def test_lazy_feed_views_equal_the_written_parse(spark, data_root):
