@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import sql as Q
 from courtside.functions.columns import date_start_micros, year_of
+from courtside.sources.tables import MATCH_COLUMNS
 
 MATCH_KEY = ("tourney_id", "match_num")
 
@@ -154,3 +155,38 @@ FROM {Q.DRAWS}
 WHERE tourney_date IS NOT NULL
 GROUP BY ALL
 """
+
+
+CHANGE_KEY = ("draw",) + MATCH_KEY
+COMPARED_COLUMNS = [c for c in MATCH_COLUMNS if c not in MATCH_KEY]
+
+
+def delivery_change_log(draws: DataFrame) -> DataFrame:
+    """Each value that a delivery changed since the match's previous delivery, as text.
+
+    Exact repeats differ in nothing and give no rows, nor does a first delivery.
+    """
+    versions = Window.partitionBy(*CHANGE_KEY).orderBy("loaded_at")
+    previous = F.lag(F.struct(*COMPARED_COLUMNS)).over(versions)
+    pairs = F.array(*(
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("previous")[c].cast("string").alias("old_value"),
+            F.col(c).cast("string").alias("new_value"),
+        )
+        for c in COMPARED_COLUMNS
+    ))
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    later = draws.withColumn("previous", previous).where(F.col("previous").isNotNull())
+    return later.select(*CHANGE_KEY, "loaded_at", F.inline(changed))
+
+
+DELIVERY_CHANGE_LOG_SQL = "\nUNION ALL\n".join(
+    f"""SELECT draw, tourney_id, match_num, loaded_at, '{c}' AS column_name,
+       CAST(old AS VARCHAR) AS old_value, CAST(new AS VARCHAR) AS new_value
+FROM (SELECT *, {c} AS new, lag({c}) OVER w AS old, row_number() OVER w AS version
+      FROM (SELECT DISTINCT * FROM {Q.DRAWS})
+      WINDOW w AS (PARTITION BY draw, tourney_id, match_num ORDER BY loaded_at))
+WHERE version > 1 AND old IS DISTINCT FROM new"""
+    for c in COMPARED_COLUMNS
+)

@@ -17,6 +17,7 @@ from courtside.operators import (
     cleaning,
     countries,
     deliveries,
+    form,
     frequency,
     graph,
     joins,
@@ -29,7 +30,7 @@ from courtside.operators import (
     trends,
 )
 from courtside.plans import jobs, maintenance
-from courtside.session import run_folder
+from courtside.session import job_folder, run_folder
 from courtside.sources import feed
 from courtside.streaming import wins
 from courtside.sources.tables import (
@@ -328,13 +329,13 @@ def rankings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.merge_deliveries(spark, run_folder(spark, "current_matches"), read_draws(spark, data_dir))
+    return maintenance.merge_deliveries(spark, job_folder(spark, "current_matches", data_dir), read_draws(spark, data_dir))
 
 
 def match_stream_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     # A one-name glob: the file source then lists the table whether it is one file or a folder.
     source = f"{data_dir.rstrip('/')}/{{tour_matches.parquet}}"
-    return wins.run_win_counting(spark, source, run_folder(spark, "match_stream_wins"))
+    return wins.run_win_counting(spark, source, job_folder(spark, "match_stream_wins", data_dir))
 
 
 # Iterative and model-based analytics
@@ -349,12 +350,24 @@ def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.win_graph_pagerank(spark, _current(spark, data_dir))
 
 
-def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.elo_ratings(spark, _current(spark, data_dir))
+def yearly_surface_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.yearly_surface_ratings(_current(spark, data_dir), run_folder(spark, "yearly_surface_ratings"))
 
 
-def surface_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.surface_elo_ratings(spark, _current(spark, data_dir))
+def seasonal_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.seasonal_form(_current(spark, data_dir))
+
+
+def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.longest_win_streaks(_current(spark, data_dir))
+
+
+def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.prematch_features(_current(spark, data_dir))
+
+
+def delivery_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_change_log(read_draws(spark, data_dir))
 
 
 def trait_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,19 +382,19 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evidence_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.evidence_pack(spark, read_match_lines(spark, data_dir), run_folder(spark, "evidence_pack"))
+    return jobs.evidence_pack(spark, read_match_lines(spark, data_dir), job_folder(spark, "evidence_pack", data_dir))
 
 
 def scouting_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.scouting_report(spark, read_match_lines(spark, data_dir), run_folder(spark, "scouting_report"))
+    return jobs.scouting_report(spark, read_match_lines(spark, data_dir), job_folder(spark, "scouting_report", data_dir))
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.exploration_report(spark, data_dir, run_folder(spark, "exploration_report"))
+    return jobs.exploration_report(spark, data_dir, job_folder(spark, "exploration_report", data_dir))
 
 
 def ingest_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.ingest_and_profile(spark, data_dir, run_folder(spark, "ingest_and_profile"))
+    return jobs.ingest_and_profile(spark, data_dir, job_folder(spark, "ingest_and_profile", data_dir))
 
 
 def serve_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,5 +403,5 @@ def serve_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         read_matches(spark, data_dir),
         read_table(spark, data_dir, "qual_matches"),
         read_players(spark, data_dir),
-        run_folder(spark, "serve_analysis"),
+        job_folder(spark, "serve_analysis", data_dir),
     )

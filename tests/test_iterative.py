@@ -73,92 +73,47 @@ def test_pagerank_matches_dense_power_iteration(spark, small):
         assert math.isclose(got[p], pr[i], rel_tol=1e-4), p
 
 
-def test_elo_matches_sequential_replay(spark, small):
-    games = _rows(f"SELECT winner_id, loser_id FROM ({CURRENT.format(path=small + '/tour_matches.parquet')}) "
-                  "WHERE winner_id IS NOT NULL AND loser_id IS NOT NULL AND tourney_date IS NOT NULL "
-                  "AND winner_id <> loser_id ORDER BY tourney_date, tourney_id, match_num")
-    rating, played, peak = defaultdict(lambda: 1500.0), defaultdict(int), {}
-    for w, lo in games:
-        e = 1 / (1 + 10 ** ((rating[lo] - rating[w]) / 400))
-        rating[w] += 32 * (1 - e)
-        rating[lo] -= 32 * (1 - e)
-        for p in (w, lo):
-            played[p] += 1
-            peak[p] = max(peak.get(p, -1e18), rating[p])
-    got = {r.player_id: (r.rating, r.matches, r.peak) for r in Qy.elo_ratings(spark, small).collect()}
-    assert set(got) == set(played)
-    for p, (r, k, pk) in got.items():
-        assert k == played[p]
-        assert math.isclose(r, rating[p], rel_tol=1e-9) and math.isclose(pk, peak[p], rel_tol=1e-9)
-
-
-def test_surface_elo_matches_a_sequential_replay_per_surface(spark, small):
-    from courtside.functions import sql as Q
-
-    games = _rows(f"SELECT {Q.NORMALIZED_SURFACE} AS s, winner_id, loser_id "
-                  f"FROM ({CURRENT.format(path=small + '/tour_matches.parquet')}) "
-                  "WHERE winner_id IS NOT NULL AND loser_id IS NOT NULL AND tourney_date IS NOT NULL "
-                  "AND winner_id <> loser_id ORDER BY tourney_date, tourney_id, match_num")
-    rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
-    for s, w, lo in games:
-        if s is None:
-            continue
-        e = 1 / (1 + 10 ** ((rating[s, lo] - rating[s, w]) / 400))
-        rating[s, w] += 32 * (1 - e)
-        rating[s, lo] -= 32 * (1 - e)
-        played[s, w] += 1
-        played[s, lo] += 1
-    got = {(r.surface, r.player_id): (r.rating, r.matches) for r in Qy.surface_elo_ratings(spark, small).collect()}
-    assert set(got) == set(played)
-    for key, (r, k) in got.items():
-        assert k == played[key]
-        assert math.isclose(r, rating[key], rel_tol=1e-9)
-
-
-def test_elo_gives_the_same_result_in_small_chunks(spark, small):
-    from courtside.operators import deliveries, ratings
-    from courtside.sources.tables import read_matches
-
-    current = deliveries.current_matches(read_matches(spark, small))
-    whole = {r.player_id: r.rating for r in ratings.elo_ratings(spark, current).collect()}
-    chunked = {r.player_id: r.rating for r in ratings.elo_ratings(spark, current, chunk_matches=1500).collect()}
-    assert whole.keys() == chunked.keys()
-    assert all(math.isclose(whole[p], chunked[p], rel_tol=1e-12) for p in whole)
-
-
-def test_elo_splits_heavy_dates_and_tournaments_exactly(spark):
+def test_yearly_ratings_match_a_computation_by_hand(spark, tmp_path):
     from courtside.operators import ratings
 
-    # Made-up matches: one date holds most of them, one tournament on it holds
-    # most of those, with a NULL winner and a self-match that must be skipped.
-    rows = [(20200106, "2020-0001", n, 10 + n % 7, 20 + n % 5) for n in range(1, 41)]
-    rows += [(20200106, "2020-0002", n, 20 + n % 3, 10 + n % 4) for n in range(1, 9)]
-    rows += [(20200106, "2020-0003", 1, 11, 12), (20191230, "2019-0900", 1, 12, 11), (20200113, "2020-0010", 2, 13, 10)]
-    rows += [(20200113, "2020-0010", 1, None, 10), (20200113, "2020-0010", 3, 14, 14)]
-    # A second group of players who never meet the first.
-    rows += [(20200106, "2020-0004", n, 100 + n % 3, 103 - n % 2) for n in range(1, 7)]
-    current = spark.createDataFrame(rows, "tourney_date int, tourney_id string, match_num int, winner_id long, loser_id long")
-    rating, played = defaultdict(lambda: 1500.0), defaultdict(int)
-    for d, t, n, w, lo in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        if w is None or lo is None or w == lo:
-            continue
-        e = 1 / (1 + 10 ** ((rating[lo] - rating[w]) / 400))
-        rating[w] += 32 * (1 - e)
-        rating[lo] -= 32 * (1 - e)
-        played[w] += 1
-        played[lo] += 1
-    # Small chunks force splits inside the heavy date and tournament; a low
-    # split threshold replays each chunk's connected groups in separate tasks.
-    # Folding the update log into the base every two chunks gives the same ratings.
-    for chunk_matches, split_above, compact_every in ((9, 1000, 16), (1000, 3, 16), (9, 3, 2)):
-        result = ratings.elo_ratings(
-            spark, current, chunk_matches=chunk_matches, split_above=split_above, compact_every=compact_every
-        )
-        got = {r.player_id: (r.rating, r.matches) for r in result.collect()}
-        assert set(got) == set(played)
-        for p, (r, k) in got.items():
-            assert k == played[p]
-            assert math.isclose(r, rating[p], rel_tol=1e-12)
+    big = 2**53  # ids that a float could not tell apart
+    # Made-up matches over two surfaces and two years with a year without play between them.
+    rows = [
+        (20200106, " hard", big, big + 1), (20200210, "Hard", big, big + 2), (20200309, "HARD", big + 1, big),
+        (20220103, "Hard", big + 2, big), (20200106, "Clay", big + 1, big),
+        (None, "Clay", big, big + 1), (20200106, " ", big, big + 1), (20200106, "Clay", big, big), (20200106, "Clay", None, big),
+    ]
+    current = spark.createDataFrame(rows, "tourney_date int, surface string, winner_id long, loser_id long")
+    q, state, want = math.log(10) / 400, {}, {}
+    for year in (2020, 2022):
+        games = [(s.strip().capitalize(), w, lo) for d, s, w, lo in rows
+                 if d and d // 10000 == year and s.strip() and w and w != lo]
+        start, sums = {}, defaultdict(lambda: [0.0, 0.0, 0])
+        for s, w, lo in games:
+            for p in (w, lo):
+                r, dev, last = state.get((s, p), (1500.0, 350.0, year))
+                start[s, p] = r, min(350.0, math.sqrt(dev**2 + 34.6**2 * (year - last)))
+        for s, w, lo in games:
+            for me, other, score in ((w, lo, 1), (lo, w, 0)):
+                (r, _), (rj, dj) = start[s, me], start[s, other]
+                g = 1 / math.sqrt(1 + 3 * q**2 * dj**2 / math.pi**2)
+                e = 1 / (1 + 10 ** (-g * (r - rj) / 400))
+                total = sums[s, me]
+                total[0] += g**2 * e * (1 - e)
+                total[1] += g * (score - e)
+                total[2] += 1
+        for (s, p), (info, surprise, n) in sums.items():
+            r, dev = start[s, p]
+            new = 1 / math.sqrt(1 / dev**2 + q**2 * info)
+            state[s, p] = r + q * new**2 * surprise, new, year
+            want[s, p, year] = r + q * new**2 * surprise, new, n
+    got = {(r.surface, r.player_id, r.year): (r.rating, r.deviation, r.matches)
+           for r in ratings.yearly_surface_ratings(current, f"{tmp_path}/ratings").collect()}
+    assert got.keys() == want.keys() and len(got) == 7
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-9), key
+    empty = ratings.yearly_surface_ratings(current.limit(0), f"{tmp_path}/empty")
+    assert empty.count() == 0
 
 
 def test_trait_effects_match_newton_fit(spark, small):
