@@ -5,10 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 TOKENIZER_NAME = "byte_bpe_50k.json"
 # At about 200 bytes a piece.  Short pieces recur most, so they stay when the cache is full.
 MAX_CACHED_PIECES = 700_000
@@ -53,8 +52,8 @@ class TextEncoder:
         self._pieces: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in encoded]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
