@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.text import bounded_batches
-from courtside.llm.tokens import load_encoder
+from courtside.llm.tokens import load_encoder, release_encoders
 from courtside.session import run_folder
 
 PIECE_SCHEMA = (
@@ -80,6 +80,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_l
     bases = F.broadcast(totals.select("part", before.alias("base")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()  # the first pass is over, and its Python processes stay
         for batch in bounded_batches(batches, "ids"):
             rows: dict[str, list] = {name: [] for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")}
             columns = (batch[c].to_pylist() for c in ("doc_id", "first", "n_tokens", "width", "ids"))
