@@ -1,7 +1,7 @@
 """Near-duplicate documents by MinHash with tensored tables.
 
-A document's shingles are its distinct runs of four words.  A table key needs
-``2 * ROWS`` minhashes, but no table has minhashes of its own: two collections of
+A document's shingles are its distinct runs of ``shingle_words`` words.  A table
+key needs ``2 * ROWS`` minhashes, but no table has minhashes of its own: two collections of
 ``SKETCHES`` short sketches are computed, and every pair of a left and a right
 sketch keys one table.  ``SKETCHES ** 2`` tables thus cost the hashing of
 ``2 * SKETCHES``.  A sketch that no other document has cannot match in any table,
@@ -27,7 +27,7 @@ from courtside.llm.text import TextBatch, bounded_batches, mix, window_hashes
 from courtside.operators.graph import connected_components
 from courtside.session import run_folder
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SKETCHES = 16
 ROWS = 4
 MIN_PERCENT = 80
@@ -46,18 +46,18 @@ _SKETCH_SCHEMA = (
 )
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text, A to Z in lower case.
 
-    A text of one to three words has its whole sequence as its only shingle; one without words has none.
+    A text with fewer words than a shingle has its whole sequence as its only shingle; one without words has none.
     """
     batch = TextBatch(texts, fold_case=True)
     hashes, bounds = batch.word_hashes(), batch.word_bounds
-    windows, first = window_hashes(hashes, bounds, SHINGLE_WORDS)
+    windows, first = window_hashes(hashes, bounds, shingle_words)
     own = np.searchsorted(first, bounds)
     sets = [np.unique(windows[a:b]) for a, b in zip(own[:-1], own[1:])]
     counts = np.diff(bounds)
-    for n in range(1, SHINGLE_WORDS):
+    for n in range(1, shingle_words):
         short, start = window_hashes(hashes, bounds, n)
         for doc in np.flatnonzero(counts == n):
             at = np.searchsorted(start, bounds[doc])
@@ -75,10 +75,10 @@ def minhashes(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
     for batch in bounded_batches(batches):
-        sets = shingle_sets(batch["text"])
+        sets = shingle_sets(batch["text"], shingle_words)
         full = [i for i, s in enumerate(sets) if len(s)]
         columns: dict[str, list] = {name: [None] * len(sets) for name in ("digest", "left", "right", "signature")}
         if full:
@@ -187,20 +187,21 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]
     return links
 
 
-def _verify(tile: pa.Table) -> pa.Table:
+def _verify(tile: pa.Table, shingle_words: int) -> pa.Table:
     tile = tile.combine_chunks()
     nodes, unique = np.unique(tile["node"].to_numpy(), return_index=True)
     texts = tile["text"].take(pa.array(unique)).combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    links = link_sets(shingle_sets(texts), tile["tile"].to_numpy()[unique])
+    links = link_sets(shingle_sets(texts, shingle_words), tile["tile"].to_numpy()[unique])
     ends = np.array(links, np.int64).reshape(-1, 2)
     both = np.concatenate([ends, ends[:, ::-1]])
     return pa.table({"src": nodes[both[:, 0]], "dst": nodes[both[:, 1]]})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``.
 
+    Texts are compared by their distinct runs of ``shingle_words`` words.
     ``component_id`` is the smallest id reachable over links, the own one
     included.  Texts with equal shingle sets are one node, so copies cost no
     comparison.  A NULL text or one without words is linked with nothing; NULL
@@ -212,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash")
     )
-    rows.mapInArrow(_sketch, _SKETCH_SCHEMA).write.parquet(f"{folder}/sketches")
+    rows.mapInArrow(lambda batches: _sketch(batches, shingle_words), _SKETCH_SCHEMA).write.parquet(f"{folder}/sketches")
     sketched = spark.read.schema(_SKETCH_SCHEMA).parquet(f"{folder}/sketches")
 
     distinct = sketched.where("n_shingles > 0").groupBy("digest").agg(
@@ -233,7 +234,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))).select(
         "group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "node", "tile", "text"
     )
-    links = paired.groupBy("group", "low", "high").applyInArrow(_verify, "src bigint, dst bigint")
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, shingle_words)
+
+    links = paired.groupBy("group", "low", "high").applyInArrow(verify, "src bigint, dst bigint")
     linked = connected_components(spark, links)
 
     named = nodes.select("node", "digest", "first_id").join(linked, "node", "left")

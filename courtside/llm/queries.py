@@ -58,8 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate component of each document; the smallest id of a component stays."""
-    groups = near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Near-duplicate component of each document by four-word shingles; the smallest id of a component stays."""
+    groups = near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return groups.select("doc_id", "n_shingles", "component_id", kept)
 

@@ -146,7 +146,8 @@ def test_targets_hold_small_sources_at_three_times_their_size(spark):
     assert found == {"b": 30.0, "a": 194.0, "c": 582.0, None: 194.0}
 
 
-def test_near_duplicates_equal_comparison_of_all_pairs(spark, odd, empty):
+@pytest.mark.parametrize("n", [4, 5])
+def test_near_duplicates_equal_comparison_of_all_pairs(spark, odd, empty, n):
     rng = random.Random(0)
     base = prose(9, 120).split()
     texts = [" ".join(base)] * 5
@@ -159,7 +160,7 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark, odd, empty):
     sets = []
     for t in texts:
         w = WORD.findall((t or "").lower())
-        sets.append({tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[k : k + n]) for k in range(max(1, len(w) - n + 1))} if w else set())
     label = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -168,7 +169,7 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark, odd, empty):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
     docs = spark.createDataFrame([(i, t, "a", "s", 1) for i, t in enumerate(texts)], SCHEMA)
-    found = {r["doc_id"]: r for r in near_dedup.near_duplicate_groups(docs).collect()}
+    found = {r["doc_id"]: r for r in near_dedup.near_duplicate_groups(docs, shingle_words=n).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == label
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert near_dedup.near_duplicate_groups(odd).count() == odd.count()
