@@ -75,8 +75,3 @@ class TextEncoder:
 def load_encoder(path: str) -> TextEncoder:
     """One encoder per Python process, kept between tasks."""
     return TextEncoder(path)
-
-
-def release_encoders() -> None:
-    """Free this process's encoders, whose cached pieces would otherwise stay while it works on other jobs."""
-    load_encoder.cache_clear()
