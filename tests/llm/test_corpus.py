@@ -205,6 +205,27 @@ def test_shared_passage_is_found_wherever_it_stands(spark, odd, empty):
     assert line_dedup.drop_repeated_chunks(empty).count() == 0
 
 
+def test_passage_inside_a_paragraph_is_cut_out_whole(spark):
+    rng = random.Random(5)
+    texts, passages = [], []
+    for i in range(60):
+        passage = prose(1000 + i, rng.randrange(56, 150, 7))
+        passages.append(passage)
+        texts += [f"{prose(2000 + 2 * i + k, 7 * (3 + k))} {passage} {prose(3000 + 2 * i + k, 35)}" for k in range(2)]
+    short = "".join(f"{w}\n" for w in prose(8, 40).split())
+    texts += [f"{prose(4000 + k, 14)}\n{short}{prose(4002 + k, 14)}" for k in range(2)]
+    # Pairs of short lines that others have too, but no passage of theirs.
+    texts += ["\n".join("abcdefgh"[(i * step) % 8] for i in range(60)) for step in (1, 3)]
+    docs = spark.createDataFrame([(i, t, "a", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r for r in line_dedup.drop_repeated_chunks(docs).collect()}
+    for i, passage in enumerate(passages):
+        assert found[2 * i]["text"] == texts[2 * i]
+        assert found[2 * i + 1]["text"] == texts[2 * i + 1].replace(f" {passage}", "")
+        assert [found[2 * i + k][c] for k in (0, 1) for c in ("repeated_chunks", "removed_chunks")] == [1, 0, 1, 1]
+    assert found[121]["text"] == f"{prose(4001, 14)}\n{prose(4003, 14)}"
+    assert all(found[i]["text"] == texts[i] for i in (120, 122, 123))
+
+
 def test_language_network_learns_and_marks_texts_without_letters(odd, empty):
     rng = random.Random(1)
     kinds = {"x": "abcde", "y": "éèçàù"}
