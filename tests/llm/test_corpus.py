@@ -226,6 +226,24 @@ def test_passage_inside_a_paragraph_is_cut_out_whole(spark):
     assert all(found[i]["text"] == texts[i] for i in (120, 122, 123))
 
 
+def test_long_line_without_sentence_ends_is_a_passage(spark):
+    rng = random.Random(6)
+    plain = [prose(i, 55 + i).replace(".", "") for i in range(30)]
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(90)) for _ in range(10)]
+    sentences = ["。".join("".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(35)) for _ in range(3)) + "。" for _ in range(10)]
+    passages = [*plain, *chinese, *sentences, "x" * 300]
+    texts = [f"{prose(5000 + 2 * i + k, 14)}\n{p}\n{prose(6000 + 2 * i + k, 14)}" for i, p in enumerate(passages) for k in range(2)]
+    # A passage between other words of one long line: what is left of it ends at the nearest borders.
+    inner = prose(70, 120).replace(".", "")
+    texts += [" ".join(prose(7000 + 2 * k + side, 60).replace(".", "") if side != 2 else inner for side in (0, 2, 1)) for k in range(2)]
+    docs = spark.createDataFrame([(i, t, "a", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_chunks(docs).collect()}
+    for i, passage in enumerate(passages):
+        assert found[2 * i] == texts[2 * i]
+        assert found[2 * i + 1] == texts[2 * i + 1].replace(f"\n{passage}", "")
+    assert len(found[len(texts) - 1]) < len(texts[-1]) - len(inner) / 2
+
+
 def test_language_network_learns_and_marks_texts_without_letters(odd, empty):
     rng = random.Random(1)
     kinds = {"x": "abcde", "y": "éèçàù"}
