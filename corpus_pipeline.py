@@ -18,14 +18,14 @@ from courtside.llm.tokens import default_tokenizer_file
 from courtside.session import run_folder
 from courtside.sources.tables import read_table
 
-# Mean probability over a text's windows below which its language counts as unknown.
+# Mean of the highest probability in each of a text's windows below which its languages count as unknown.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has letters and a language that the labelled documents taught."""
+    """Documents whose text has letters and one or more languages that the labelled documents taught."""
     network = language.fit_language_model(docs)
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("certainty") >= MIN_LANGUAGE_SCORE)
     return language.identify_languages(docs, network).where(known).select(*docs.columns)
 
 

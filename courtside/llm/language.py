@@ -174,14 +174,17 @@ def fit_language_model(examples: DataFrame, per_language: int = 2500, seed: int
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the mean probability of that language over the whole text.
+    """``docs`` with ``lang_pred``, ``score`` and ``certainty``.
 
-    Texts that are NULL or hold no letter are ``und`` with score 0, as is
+    ``score`` is the mean probability of the predicted language over the text's
+    windows, ``certainty`` the mean of each window's highest probability: it is high
+    for a text in several known languages too.
+    Texts that are NULL or hold no letter are ``und`` with both 0, as is
     everything if the network knows no language.  Repeated rows get a row each;
     an empty table gives no rows; all columns are kept, save earlier ones named
-    like the two new ones.
+    like the new ones.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "certainty")
     columns = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +192,14 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             data, bounds = _buffer([t or b"" for t in batch["_text"].cast(pa.binary()).to_pylist()])
             starts, owner = text_windows(data, bounds)
             total = np.zeros((batch.num_rows, len(network.languages)))
+            highest = np.zeros(batch.num_rows)
             for k in range(0, len(starts), WINDOWS_AT_ONCE):
                 part = slice(k, k + WINDOWS_AT_ONCE)
-                np.add.at(total, owner[part], network.probabilities(read_windows(data, bounds, starts[part], owner[part])))
-            mean = total / np.bincount(owner, minlength=batch.num_rows)[:, None]
+                found = network.probabilities(read_windows(data, bounds, starts[part], owner[part]))
+                np.add.at(total, owner[part], found)
+                np.add.at(highest, owner[part], found.max(axis=1))
+            windows = np.bincount(owner, minlength=batch.num_rows)
+            mean = total / windows[:, None]
             lettered = np.array(batch["_lettered"].to_pylist(), bool)
             names = np.array(network.languages, object)[mean.argmax(axis=1)]
             yield pa.RecordBatch.from_arrays(
@@ -200,13 +207,14 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                     *(batch[c] for c in columns),
                     pa.array(np.where(lettered, names, UNDETERMINED), pa.string()),
                     pa.array(np.where(lettered, np.minimum(mean.max(axis=1), 1.0), 0.0)),
+                    pa.array(np.where(lettered, np.minimum(highest / windows, 1.0), 0.0)),
                 ],
-                names=[*columns, "lang_pred", "score"],
+                names=[*columns, "lang_pred", "score", "certainty"],
             )
 
     if not network.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "certainty": F.lit(0.0)})
     text = F.col("text").cast("string")
     inputs = docs.withColumns({"_text": text, "_lettered": F.coalesce(text.rlike(r"\p{L}"), F.lit(False))})
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
+    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("certainty", "double")
     return inputs.mapInArrow(predict, schema)

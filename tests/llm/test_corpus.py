@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from courtside.llm import (
     exact_dedup,
     language,
@@ -263,6 +264,23 @@ def test_language_network_learns_and_marks_texts_without_letters(odd, empty):
     assert language.identify_languages(empty, network).count() == 0
 
 
+def test_text_in_three_known_languages_is_kept(spark, monkeypatch):
+    rng = random.Random(2)
+    kinds = {"x": "abcde", "y": "éèçàù", "z": "абвгд"}
+
+    def words(name, n):
+        return " ".join("".join(rng.choices(kinds[name], k=5)) for _ in range(n))
+
+    names = ["xyz"[i % 3] for i in range(210)]
+    network = language.train_network([words(name, rng.randint(20, 150)) for name in names], names, steps=100)
+    monkeypatch.setattr(language, "fit_language_model", lambda docs: network)
+    # As many bytes of each: a letter of the last two takes two.
+    mixed = "\n".join([words("x", 1100), words("y", 600), words("z", 600)])
+    docs = spark.createDataFrame([(1, mixed, "a"), (2, "12 34", "a")], "doc_id bigint, text string, source string")
+    assert language.identify_languages(docs, network).where("doc_id = 1").first()["score"] < corpus_pipeline.MIN_LANGUAGE_SCORE
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_quality_from_good_examples_and_unlabelled_text(spark, odd, empty):
     # Made-up junk: words with symbols stuck to them.
     good = [prose(i, 80) for i in range(300)]
