@@ -7,12 +7,26 @@ the result per document with digests in place of long outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import exact_dedup, language, line_dedup, mixing, near_dedup, packing, quality_model, repetition, token_files, toxicity
+from courtside.llm import (
+    alignment,
+    exact_dedup,
+    filter_audit,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality_model,
+    repetition,
+    secrets,
+    token_files,
+    toxicity,
+)
 from courtside.llm.samples import fold
-from courtside.llm.tokens import default_tokenizer_file
+from courtside.llm.tokens import default_piece_model, default_tokenizer_file
 from courtside.session import run_folder
 from courtside.sources.tables import read_table
 
@@ -98,3 +112,35 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = toxicity.grade_toxicity(docs, model)
     toxic = (F.col("probability") >= 0.5).alias("toxic")
     return graded.select("doc_id", held_out.alias("held_out"), "severity", "probability", toxic)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: how many each pattern found, where those are (as a digest), and all places."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != secrets.NAMED)
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, *_ in secrets.PATTERNS),
+        F.sha2(places(by_pattern), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, step by step in every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary lie over each document."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, default_tokenizer_file(), default_piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(*(c for c in aligned.columns if c != "groups"), digest.alias("groups_sha256"))

@@ -9,6 +9,7 @@ import struct
 from functools import lru_cache
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 # At about 200 bytes a piece.  Short pieces recur most, so they stay when the cache is full.
 MAX_CACHED_PIECES = 700_000
 LASTING_PIECE_LENGTH = 9
@@ -25,6 +26,11 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def default_piece_model() -> str:
+    """The vocabulary of pieces in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; names of special tokens are ordinary text.
 
