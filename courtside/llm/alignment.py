@@ -23,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.text import bounded_batches
@@ -31,17 +31,20 @@ from courtside.session import run_folder
 
 CHUNK_BYTES = 4 << 20
 # At about 350 bytes a stretch.
-MAX_CACHED_STRETCHES = 400_000
+MAX_CACHED_STRETCHES = 150_000
 LASTING_LENGTH = 9
+# Pairs of ids whose counts every task gets; they make up nearly all links of a corpus.
+COMMON_PAIRS = 1 << 16
 _BORDER = re.compile(r"(?<=\S) ")
 
+# One row per chunk of texts.  Binary columns hold 32-bit numbers: stretches of each text, those stretches by number, then
+# for each distinct stretch its A tokens, B tokens, groups and links, and the links of all of them as places in ``pairs``.
 _CHUNK_SCHEMA = (
-    "chunk bigint, doc_ids array<bigint>, aligned array<boolean>, n_stretches array<bigint>, stretches binary, "
-    "n_a array<int>, n_b array<int>, n_groups array<int>, groups array<string>, n_links array<int>, links binary, "
-    "pairs array<bigint>, counts array<bigint>"
+    "first_row bigint, doc_ids array<bigint>, n_stretches binary, stretches binary, n_a binary, n_b binary, "
+    "n_groups binary, n_links binary, links binary, groups string, pairs array<bigint>, counts array<bigint>"
 )
-ALIGNMENT_SCHEMA = (
-    "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+_DOCUMENT_SCHEMA = (
+    "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 )
 
 # What is kept of a stretch: its A and B tokens and groups in numbers, the groups as text with ";" after each, and a
@@ -178,32 +181,22 @@ def _load_aligner(byte_file: str, piece_file: str) -> Aligner:
 def _align_chunk(aligner: Aligner, texts: list[str | None]) -> dict[str, pa.Array]:
     """Stretches of all texts by number, the alignment of each distinct one, and how often each pair of ids is linked."""
     cut = [_BORDER.split(t) if t else [] for t in texts]
-    numbers = {s: k for k, s in enumerate(dict.fromkeys(s for own in cut for s in own))}
+    numbers = {s: k for k, s in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
     aligned = aligner.align(list(numbers))
-    whole = [all(aligned[numbers[s]] is not None for s in own) for own in cut] if None in aligned else [True] * len(cut)
-    stretches = np.fromiter((numbers[s] for own, ok in zip(cut, whole) if ok for s in own), np.int32)
+    if None in aligned:
+        cut = [own if all(aligned[numbers[s]] is not None for s in own) else [] for own in cut]
+    stretches = np.fromiter(map(numbers.__getitem__, chain.from_iterable(cut)), np.int32)
     n_a, n_b, n_groups, groups, packed = zip(*(a or (0, 0, 0, "", b"") for a in aligned)) if aligned else ((),) * 5
-    links = np.frombuffer(b"".join(packed), np.int64)
     n_links = np.array([len(p) // 8 for p in packed], np.int64)
-    pairs, places = np.unique(links, return_inverse=True)
+    pairs, places = np.unique(np.frombuffer(b"".join(packed), np.int64), return_inverse=True)
     times = np.repeat(np.bincount(stretches, minlength=len(aligned)), n_links)
     counts = np.bincount(places, times, minlength=len(pairs)).astype(np.int64)
-
-    def row(values, kind: pa.DataType) -> pa.Array:
-        return pa.array([values], pa.list_(kind))
-
+    numbered = {"n_stretches": [len(own) for own in cut], "stretches": stretches, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "links": places}
     return {
-        "aligned": row(whole, pa.bool_()),
-        "n_stretches": row([len(own) if ok else 0 for own, ok in zip(cut, whole)], pa.int64()),
-        "stretches": pa.array([stretches.tobytes()], pa.binary()),
-        "n_a": row(n_a, pa.int32()),
-        "n_b": row(n_b, pa.int32()),
-        "n_groups": row(n_groups, pa.int32()),
-        "groups": row(groups, pa.string()),
-        "n_links": row(n_links, pa.int32()),
-        "links": pa.array([places.astype(np.int32).tobytes()], pa.binary()),
-        "pairs": row(pairs, pa.int64()),
-        "counts": row(counts, pa.int64()),
+        **{name: pa.array([np.array(values, np.int32).tobytes()], pa.binary()) for name, values in numbered.items()},
+        "groups": pa.array(["\n".join(groups)], pa.string()),
+        "pairs": pa.array([pairs], pa.list_(pa.int64())),
+        "counts": pa.array([counts], pa.list_(pa.int64())),
     }
 
 
@@ -213,25 +206,70 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(total[np.concatenate([[0], np.cumsum(sizes)])])
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each chunk, with the corpus-wide counts of its pairs (in the order of the pairs)."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Chunks with their numbers as arrays."""
     for batch in batches:
         for k in range(batch.num_rows):
             chunk = {name: batch[name][k] for name in batch.schema.names}
-            stretches, links = (np.frombuffer(chunk[c].as_py(), np.int32) for c in ("stretches", "links"))
-            n_stretches, n_links = (chunk[c].values.to_numpy(zero_copy_only=False) for c in ("n_stretches", "n_links"))
-            totals = chunk["totals"].values
-            count, best = (totals.field(c).to_numpy(zero_copy_only=False) for c in ("count", "best")) if totals else (np.zeros(0, np.int64),) * 2
-            per_stretch = {c: chunk[c].values.to_numpy(zero_copy_only=False) for c in ("n_a", "n_b", "n_groups", "n_links")}
-            per_stretch |= {"n_best": _sums(best[links], n_links), "count_sum": _sums(count[links], n_links)}
-            columns = {c: pa.array(_sums(v[stretches], n_stretches), pa.int64()) for c, v in per_stretch.items()}
-            groups = chunk["groups"].as_py()
-            stops = np.cumsum(n_stretches)
-            texts = ["".join([groups[s] for s in stretches[a:b]])[:-1] for a, b in zip(stops - n_stretches, stops)]
-            yield pa.RecordBatch.from_pydict({"doc_id": chunk["doc_ids"].values, **columns, "groups": pa.array(texts, pa.string())})
-
-
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+            yield {
+                name: np.frombuffer(value.as_buffer(), np.int32) if pa.types.is_binary(value.type) else value
+                for name, value in chunk.items()
+            } | {"pairs": chunk["pairs"].values.to_numpy()}
+
+
+class _CommonPairs:
+    """Counts of the most frequent pairs, and whether each is the most frequent one with its B id."""
+
+    def __init__(self, table: pa.Table):
+        table = table.sort_by("pair")
+        self.pair, self.count, self.best = (table[c].to_numpy() for c in ("pair", "count", "best"))
+
+    def places(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each pair among the common ones, and whether it is one."""
+        at = np.minimum(np.searchsorted(self.pair, pairs), max(len(self.pair) - 1, 0))
+        return at, self.pair[at] == pairs if len(self.pair) else np.zeros(len(pairs), bool)
+
+    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document, with the counts of its links between common pairs."""
+        for chunk in _chunks(batches):
+            at, common = self.places(chunk["pairs"])
+            best, count = (np.where(common, v[at], 0) if len(v) else np.zeros(len(at), np.int64) for v in (self.best, self.count))
+            per_stretch = {c: chunk[c] for c in ("n_a", "n_b", "n_groups", "n_links")} | {
+                "n_best": _sums(best[chunk["links"]], chunk["n_links"]),
+                "count_sum": _sums(count[chunk["links"]], chunk["n_links"]),
+            }
+            groups, stops = chunk["groups"].as_py().split("\n"), np.cumsum(chunk["n_stretches"])
+            texts = ["".join([groups[s] for s in chunk["stretches"][a:b].tolist()])[:-1] for a, b in zip(stops - chunk["n_stretches"], stops)]
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array(chunk["first_row"].as_py() + np.arange(len(texts))),
+                "doc_id": chunk["doc_ids"].values,
+                **{c: pa.array(_sums(v[chunk["stretches"]], chunk["n_stretches"])) for c, v in per_stretch.items()},
+                "groups": pa.array(texts, pa.string()),
+            })
+
+    def rare_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other pairs of each document, and how often it links them."""
+        for chunk in _chunks(batches):
+            rare = ~self.places(chunk["pairs"])[1]
+            if not rare.any():
+                continue
+            # Links of the distinct stretches that are rare, then all places in the texts that have those stretches.
+            linked = np.flatnonzero(rare[chunk["links"]])
+            stretch = np.repeat(np.arange(len(chunk["n_links"])), chunk["n_links"])[linked]
+            doc = np.repeat(np.arange(len(chunk["n_stretches"])), chunk["n_stretches"])
+            order = np.argsort(chunk["stretches"], kind="stable")
+            first, stop = (np.searchsorted(chunk["stretches"][order], stretch, side) for side in ("left", "right"))
+            times = stop - first
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            owner = doc[order[np.repeat(first, times) + within]]
+            n_pairs = len(chunk["pairs"])
+            found, n = np.unique(owner * n_pairs + np.repeat(chunk["links"][linked], times), return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array(chunk["first_row"].as_py() + found // n_pairs), "pair": pa.array(chunk["pairs"][found % n_pairs]), "n": pa.array(n),
+            })
+
+
+def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Column | None = None) -> DataFrame:
     """How the tokens of two vocabularies lie over each text of ``docs`` (``doc_id``, ``text``).
 
     ``byte_file`` is a byte-level vocabulary (A), ``piece_file`` a model of pieces (B).
@@ -240,6 +278,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     that share a byte), ``n_best`` (links whose pair of ids is linked no less often in
     the corpus than any other pair with that B id), ``count_sum`` (those counts, summed
     over the links) and ``groups``, such as ``17,4|9;5|6,7``: A and B ids of each group.
+    Where something shorter made of that column will do, pass the expression as ``groups``.
 
     A NULL or empty text, and one whose bytes a vocabulary doesn't give back, has no
     tokens: zeros and empty ``groups``.  Repeated rows and ids get a row each and count
@@ -250,22 +289,32 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _load_aligner(byte_file, piece_file)
-        chunk = TaskContext.get().partitionId() << 33
+        row = TaskContext.get().partitionId() << 33
         for batch in bounded_batches(batches, max_bytes=CHUNK_BYTES):
             ids = pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64()))
             found = _align_chunk(aligner, batch["text"].to_pylist())
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int64()), "doc_ids": ids, **found})
-            chunk += 1
+            yield pa.RecordBatch.from_pydict({"first_row": pa.array([row], pa.int64()), "doc_ids": ids, **found})
+            row += batch.num_rows
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(align, _CHUNK_SCHEMA).write.parquet(folder)
-    chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(folder)
+    rows.mapInArrow(align, _CHUNK_SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
 
     counted = chunks.select(F.inline(F.arrays_zip("pairs", "counts"))).groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("count"))
     # At most as many pairs share a B id as A has ids.
     of_b = Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
-    ranked = counted.withColumn("best", F.col("count") == F.max("count").over(of_b))
-    used = chunks.select("chunk", F.posexplode("pairs").alias("place", "pair")).join(ranked, "pair")
-    # A chunk has no more pairs than bytes, and each chunk is one row on either side.
-    totals = used.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("place", "count", "best"))).alias("totals"))
-    return chunks.drop("pairs", "counts", "aligned").join(totals, "chunk", "left").mapInArrow(_documents, ALIGNMENT_SCHEMA)
+    counted.withColumn("best", F.col("count") == F.max("count").over(of_b)).write.parquet(f"{folder}/pairs")
+    ranked = spark.read.schema("pair bigint, count bigint, best boolean").parquet(f"{folder}/pairs")
+    common = _CommonPairs(ranked.orderBy(F.desc("count"), "pair").limit(COMMON_PAIRS).toArrow())
+
+    rare = chunks.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("rare_best"), F.sum(F.col("n") * F.col("count")).alias("rare_sum")
+    )
+    found = chunks.mapInArrow(common.documents, _DOCUMENT_SCHEMA)
+    kept = found.withColumn("groups", F.col("groups") if groups is None else groups)
+    return kept.join(rare, "row", "left").select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links"),
+        (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"),
+        "groups",
+    )

@@ -141,6 +141,6 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of the byte-level and the piece vocabulary lie over each document."""
     docs = read_table(spark, data_dir, "documents")
-    aligned = alignment.align_tokens(docs, default_tokenizer_file(), default_piece_model())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select(*(c for c in aligned.columns if c != "groups"), digest.alias("groups_sha256"))
+    aligned = alignment.align_tokens(docs, default_tokenizer_file(), default_piece_model(), groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -220,8 +220,10 @@ def alignment_by_hand(texts):
     return out
 
 
-def test_alignment_equals_comparing_all_tokens(spark, monkeypatch):
+@pytest.mark.parametrize("common_pairs", [20, 100_000])
+def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, common_pairs):
     monkeypatch.setattr(alignment, "CHUNK_BYTES", 9000)
+    monkeypatch.setattr(alignment, "COMMON_PAIRS", common_pairs)
     rng = random.Random(6)
     signs = ["a", "The", " ", "  ", "\n", "\t", "é", "漢", "🎾", ".", "'s", "123", " ", " ", "tennis", "▁", "<s>", "\r\n", "\x1f"]
     texts = [*ODD, *("".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(300))]
