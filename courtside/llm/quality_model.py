@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.samples import class_sample
+from courtside.llm.samples import class_sample, sampled_texts
 from courtside.llm.text import TextBatch, bounded_batches, repeats, window_hashes
 
 # Kinds of bytes: lower case, upper case, digits, bytes of longer characters, then each of these, then the rest.
@@ -134,14 +134,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 400
     used.  The class prior is the share of good ones among all labelled
     documents, kept off 0 and 1 by one imagined document of each kind.  Bad
     labels serve for nothing else.  Without good documents every score is the prior.
+    Documents and labels with a NULL id are left out, NULL and empty texts are not; rows that repeat an
+    id all count; further columns are ignored.
     """
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     counts = {r[0]: r[1] for r in marks.groupBy("quality").count().collect()}
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    good = class_sample(rows.join(marks.where("quality = 1"), "doc_id"), "quality", sample_size, seed)
-    mixed = class_sample(rows.withColumn("quality", F.lit(-1)), "quality", sample_size, seed + 1)
-    both = good.select("quality", "doc_id", "text").unionByName(mixed.select("quality", "doc_id", "text"))
+    ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().withColumn("quality", F.lit(-1))
+    good = class_sample(marks.where("quality = 1"), "quality", sample_size, seed, keys=("doc_id",))
+    mixed = class_sample(ids, "quality", sample_size, seed + 1, keys=("doc_id",))
+    both = sampled_texts(docs, good.select("doc_id", "quality").unionByName(mixed))
     found = _feature_rows(both, {"quality": "int", "doc_id": "bigint"}, _as_bytes).collect()
     found.sort(key=lambda r: (r["quality"], r["doc_id"] or 0, r["value"]))
     features = {k: [np.frombuffer(r["value"], np.float16) for r in found if r["quality"] == k] for k in (1, -1)}

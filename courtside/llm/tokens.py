@@ -32,7 +32,7 @@ def default_piece_model() -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; names of special tokens are ordinary text.
+    """Encodes texts to little-endian unsigned 32-bit ids; the name of a special token in a text is that token.
 
     A byte-level vocabulary without a prefix space never joins a character to
     white space after it, nor a letter to punctuation after it, so such a text
@@ -44,10 +44,11 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
+        names = [re.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self._added = re.compile("|".join(names)) if names else None
         splits = parts.get("pre_tokenizer") or {}
         self._by_piece = (
             parts.get("normalizer") is None
@@ -65,7 +66,8 @@ class TextEncoder:
         """Ids of each text; NULL counts as empty."""
         if not self._by_piece:
             return self._encode([t or "" for t in texts])
-        split = [_PIECE.findall(t) if t else [] for t in texts]
+        named = [bool(t and self._added and self._added.search(t)) for t in texts]
+        split = [_PIECE.findall(t) if t and not whole else [] for t, whole in zip(texts, named)]
         if len(self._pieces) > MAX_CACHED_PIECES:
             lasting = {p: ids for p, ids in self._pieces.items() if len(p) <= LASTING_PIECE_LENGTH}
             self._pieces = lasting if len(lasting) < MAX_CACHED_PIECES // 2 else {}
@@ -74,7 +76,8 @@ class TextEncoder:
             part = missing[first : first + 20_000]
             self._pieces.update(zip(part, self._encode(part)))
         known = self._pieces.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in split]
+        by_name = iter(self._encode([t for t, whole in zip(texts, named) if whole]))
+        return [next(by_name) if whole else b"".join(map(known, pieces)) for pieces, whole in zip(split, named)]
 
 
 @lru_cache(maxsize=2)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -56,13 +57,14 @@ def reference_ids(text, end_id):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
 def test_encoding_by_piece_equals_encoding_whole():
     encoder = TextEncoder(default_tokenizer_file())
-    for text, raw in zip(ODD_TEXTS, encoder.encode(ODD_TEXTS)):
+    name = "<|endoftext|>"
+    texts = [*ODD_TEXTS, name, f"{name} a b", f"a b{name}", f"one {name}\n two{name}{name} three", "<|endoftext|", prose(6, 50) + name + prose(7, 50)]
+    for text, raw in zip(texts, encoder.encode(texts)):
         assert [*np.frombuffer(raw, "<u4"), 1] == reference_ids(text, 1)
 
 
@@ -306,7 +308,7 @@ def test_toxicity_grades_rise_with_the_share_of_marking_words(odd, empty, spark)
 
     texts = [text(i, 0 if i % 2 else 1 + i % 12) for i in range(400)]
     toxic = np.array([i % 2 == 0 for i in range(400)])
-    model = toxicity.train_toxicity(texts[:300], toxic[:300])
+    model = toxicity.train_toxicity(*toxicity.word_counts(pa.array(texts[:300])), toxic[:300])
     assert (np.diff(model.thresholds) > 0).all()
     docs = spark.createDataFrame([(i, t, "a", "s", 1) for i, t in enumerate(texts)], SCHEMA)
     found = toxicity.grade_toxicity(docs, model).toPandas().set_index("doc_id").sort_index()
@@ -314,3 +316,20 @@ def test_toxicity_grades_rise_with_the_share_of_marking_words(odd, empty, spark)
     assert found.severity[300] < found.severity[310]
     assert toxicity.grade_toxicity(odd, model).count() == odd.count()
     assert toxicity.grade_toxicity(empty, toxicity.fit_toxicity_model(empty, docs.selectExpr("doc_id", "1 AS toxic").limit(0))).count() == 0
+
+
+def test_words_that_clean_texts_share_weigh_less():
+    # Made-up insults: some clean texts have "snarkbag" too, none has "grobnok".
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(10_000 + i, 60).split()
+        bad = i % 2 == 0
+        if bad or i % 12 == 1:
+            words[5] = words[15] = "grobnok" if bad and i % 4 == 0 else "snarkbag"
+        texts.append(" ".join(words))
+        toxic.append(bad)
+    model = toxicity.train_toxicity(*toxicity.word_counts(pa.array(texts)), np.array(toxic))
+    both = toxicity.word_counts(pa.array([" ".join([word, *prose(1, 30).split(), word]) for word in ("grobnok", "snarkbag")]))
+    # The share of marking words is the same, the severity isn't.
+    severity = model.exceeding(model.sums(*both, 2)).sum(axis=1)
+    assert severity[0] > severity[1] + 0.5
