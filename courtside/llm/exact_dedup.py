@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import with_own_names
 from courtside.session import run_folder
 
 FAN_IN = 16
@@ -118,6 +119,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_id"), F.col("digest").alias("_digest")
     )
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumns({"_id": name, "_digest": F.unhex(F.sha2(text, 256))})
+    rows, own_columns = with_own_names(docs, "doc_id", "text")
+    keyed = rows.withColumns({"_id": name, "_digest": F.unhex(F.sha2(text, 256))}).drop("doc_id", "text")
     staying = keyed.join(kept.distinct(), ["_id", "_digest"], "left_semi")
-    return staying.dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    return staying.dropDuplicates(["_id", "_digest"]).select(*own_columns)

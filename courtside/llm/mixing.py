@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import with_own_names
 from courtside.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,13 +86,14 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     source), ``copies`` (whole copies taken), ``runs`` (parts taken once more, as
     first word and number of words) and ``taken`` (words in all).  NULL or empty
     texts have no words and nothing is taken of them; a NULL source is a source;
-    repeated rows count as documents; an empty table gives no rows.  The result
-    depends on the rows and the seed only.
+    repeated rows count as documents; an empty table gives no rows; an earlier column
+    ``mix`` is replaced.  The result depends on the rows and the seed only.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "mix-quotas")
     spot = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    measured = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_spot", spot)
+    rows, own_columns = with_own_names(docs.drop("mix"), "doc_id", "text", "source")
+    measured = rows.withColumn("_size", word_count(F.col("text"))).withColumn("_spot", spot)
 
     cell = F.pmod("_spot", F.lit(MAX_SHARDS)).alias("cell")
     measured.groupBy("source", cell).agg(F.sum("_size").alias("words")).write.parquet(f"{folder}/cells")
@@ -148,15 +150,21 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     mix = F.struct(
         size.alias("size"), "source_size", "target", copies.alias("copies"), F.col("_runs").alias("runs"), taken.alias("taken")
     )
-    return laid.withColumn("_runs", runs).select(*docs.columns, mix.alias("mix"))
+    return laid.withColumn("_runs", runs).select(*own_columns, mix.alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: a row of ``docs`` per whole copy taken, and one per part with ``text`` cut to it."""
-    mixed = mix_sources(docs, seed)
+    """The mix itself: a row of ``docs`` per whole copy taken, and one per part with ``text`` cut to it.
+
+    Documents without words are left out; a NULL source is a source; repeated rows each have their
+    copies; an empty table gives no rows; all columns are kept.
+    """
+    rows, own_columns = with_own_names(docs, "doc_id", "text", "source")
+    mixed = mix_sources(rows, seed)
     whole = F.array_repeat(F.struct(F.lit(None).cast("bigint").alias("first"), F.col("mix.size").alias("words")), F.col("mix.copies").cast("int"))
-    rows = mixed.withColumn("_run", F.explode(F.concat(whole, F.col("mix.runs"))))
+    parts = mixed.withColumn("_run", F.explode(F.concat(whole, F.col("mix.runs"))))
     # Each piece is a word with the white space before it, so joined pieces are the original text.
     pieces = F.slice(F.split("text", WORD_END, -1), (F.col("_run.first") + 1).cast("int"), F.col("_run.words").cast("int"))
     text = F.when(F.col("_run.first").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    return rows.withColumn("text", text).select(*docs.columns)
+    place = docs.columns.index("text")
+    return parts.select(*own_columns[:place], text.alias("text"), *own_columns[place + 1 :])

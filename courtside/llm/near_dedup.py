@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import with_own_names
 from courtside.llm.text import TextBatch, bounded_batches, mix, window_hashes
 from courtside.operators.graph import connected_components
 from courtside.session import run_folder
@@ -256,5 +257,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     kept = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")
     keys = kept.select(name, F.col("text_hash").alias("_text_hash")).distinct()
-    keyed = docs.withColumns({"_id": name, "_text_hash": F.xxhash64(F.col("text").cast("string"))})
-    return keyed.join(keys, ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"]).select(*docs.columns)
+    rows, own_columns = with_own_names(docs, "doc_id", "text")
+    keyed = rows.withColumns({"_id": name, "_text_hash": F.xxhash64(F.col("text").cast("string"))}).drop("doc_id", "text")
+    return keyed.join(keys, ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"]).select(*own_columns)

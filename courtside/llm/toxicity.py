@@ -28,6 +28,7 @@ MIN_LOG_RATIO = 5.0
 MIN_EXPLAINED = 1.5
 GRADES = 4
 FOLDS = 3
+STEPS, FOLD_STEPS = 2000, 500
 PREFIX_BYTES = 5
 # Share of marking words from which a text's strength is counted, on a logarithmic scale.
 LEAST_SHARE = 1e-4
@@ -115,7 +116,7 @@ def find_marks(doc: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.nda
 
 
 def fit_grades(
-    row: np.ndarray, mark: np.ndarray, value: np.ndarray, grades: np.ndarray, n_marks: int, n_grades: int = GRADES, steps: int = 2000
+    row: np.ndarray, mark: np.ndarray, value: np.ndarray, grades: np.ndarray, n_marks: int, n_grades: int = GRADES, steps: int = STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shared weights and ordered thresholds by maximum likelihood (Adam), from sparse features."""
     n, rows = len(grades), np.arange(len(grades))
@@ -152,22 +153,22 @@ def train_toxicity(docs: np.ndarray, buckets: np.ndarray, times: np.ndarray, tox
     """
     rows = np.arange(len(toxic))
 
-    def fit(chosen: np.ndarray, grades: np.ndarray, n_grades: int) -> ToxicityModel:
+    def fit(chosen: np.ndarray, grades: np.ndarray, n_grades: int, steps: int) -> ToxicityModel:
         """A model of some of the examples; the others have no words here and are left out."""
         own, number = chosen[docs], np.cumsum(chosen) - 1
         words = number[docs[own]], buckets[own], times[own]
         marks = find_marks(*words[:2], grades[chosen] > 0)
         if not len(marks):
             return ToxicityModel(marks, np.zeros(0), np.arange(n_grades - 1) + 10.0)
-        return ToxicityModel(marks, *fit_grades(*mark_shares(marks, *words, int(chosen.sum())), grades[chosen], len(marks), n_grades))
+        return ToxicityModel(marks, *fit_grades(*mark_shares(marks, *words, int(chosen.sum())), grades[chosen], len(marks), n_grades, steps))
 
     odds = np.zeros(len(toxic))
     for fold in range(FOLDS):
         held = rows % FOLDS == fold
-        model = fit(~held, toxic.astype(np.int64), 2)
+        model = fit(~held, toxic.astype(np.int64), 2, FOLD_STEPS)
         odds[held] = model.sums(docs, buckets, times, len(toxic))[held] - model.thresholds[0]
     cuts = np.quantile(odds[toxic], np.arange(1, GRADES - 1) / (GRADES - 1)) if toxic.any() else []
-    return fit(np.ones(len(toxic), bool), np.where(toxic, 1 + np.searchsorted(cuts, odds), 0), GRADES)
+    return fit(np.ones(len(toxic), bool), np.where(toxic, 1 + np.searchsorted(cuts, odds), 0), GRADES, STEPS)
 
 
 def _count_rows(rows: DataFrame) -> DataFrame:
