@@ -188,3 +188,52 @@ SELECT c.tourney_id, c.match_num, c.winner_id, c.tourney_date, c.winner_rank,
 FROM c JOIN a USING (tourney_id, match_num)
 LEFT JOIN w ON w.player = c.winner_id AND w.ranking_date = a.asof_date
 """
+
+
+def reigns(rankings: DataFrame) -> DataFrame:
+    """Per ranking date and player who is number one on it: ``reign_start``, the first date of the unbroken run.
+
+    Dates are few, as there is one a week, so they are numbered in one task.
+    """
+    dates = rankings.select("ranking_date").distinct().withColumn("week", F.row_number().over(Window.orderBy("ranking_date")))
+    tops = rankings.where("rank = 1").select("ranking_date", F.col("player").alias("number_one")).distinct().join(dates, "ranking_date")
+    by_player = Window.partitionBy("number_one")
+    # Within a run the week and the player's count of weeks grow alike.
+    runs = tops.withColumn("run", F.col("week") - F.row_number().over(by_player.orderBy("week")))
+    return runs.withColumn("reign_start", F.min("ranking_date").over(Window.partitionBy("number_one", "run"))).select(
+        "ranking_date", "number_one", "reign_start"
+    )
+
+
+def number_one_matches(current: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Per current match and player who is number one at its date: since when, and whether they won it.
+
+    The latest ranking on or before the date of a tournament is in force.  ``won`` is NULL where
+    the number one didn't play; matches without a date or a number one are left out.
+    """
+    matches = current.where("tourney_date IS NOT NULL").select("tourney_id", "match_num", "tourney_date", "winner_id", "loser_id")
+    # Each date of the calendar once, be it of a tournament or a ranking: a few thousand rows, in one task.
+    played = matches.select(F.col("tourney_date").alias("day"), F.lit(None).cast("int").alias("ranked"))
+    ranked = rankings.select(F.col("ranking_date").alias("day"), F.col("ranking_date").alias("ranked"))
+    days = played.unionByName(ranked).groupBy("day").agg(F.max("ranked").alias("ranked"))
+    in_force = days.select("day", F.last("ranked", ignorenulls=True).over(Window.orderBy("day")).alias("ranking_date"))
+    tops = in_force.join(reigns(rankings), "ranking_date").select("day", "number_one", "reign_start")
+    won = F.when(F.col("winner_id") == F.col("number_one"), True).when(F.col("loser_id") == F.col("number_one"), False)
+    return matches.join(tops, F.col("tourney_date") == F.col("day")).select(
+        "tourney_id", "match_num", "tourney_date", "number_one", "reign_start", won.alias("won")
+    )
+
+
+NUMBER_ONE_MATCHES_SQL = f"""
+WITH d AS (SELECT ranking_date, lead(ranking_date) OVER (ORDER BY ranking_date) AS until,
+                  row_number() OVER (ORDER BY ranking_date) AS week
+           FROM (SELECT DISTINCT ranking_date FROM rankings)),
+t AS (SELECT DISTINCT d.*, player FROM rankings r JOIN d USING (ranking_date) WHERE rank = 1),
+s AS (SELECT *, (SELECT min(a.ranking_date) FROM t a WHERE a.player = t.player AND a.week <= t.week
+                 AND NOT EXISTS (SELECT 1 FROM d b WHERE b.week BETWEEN a.week AND t.week
+                                 AND NOT EXISTS (SELECT 1 FROM t e WHERE e.week = b.week AND e.player = t.player))) AS reign_start
+      FROM t)
+SELECT tourney_id, match_num, tourney_date, player AS number_one, reign_start,
+       CASE WHEN winner_id = player THEN true WHEN loser_id = player THEN false END AS won
+FROM {Q.current('tour_matches')} m JOIN s ON tourney_date >= ranking_date AND (until IS NULL OR tourney_date < until)
+"""

@@ -213,7 +213,7 @@ def _first_rows(df: DataFrame, n: int) -> DataFrame:
     return df.orderBy("file_name", "line_no").limit(n)
 
 
-def exploration_report(spark: SparkSession, data_dir: str, out: str, seed: int = 131, n: int = 1000) -> DataFrame:
+def exploration_report(spark: SparkSession, data_dir: str, out: str, seed: int = 0, n: int = 1000) -> DataFrame:
     """Seeded samples of each input, frequency tables, top 100 names and distinct tournaments, as CSV."""
 
     def single_csv(df: DataFrame, name: str) -> Callable[[], int]:

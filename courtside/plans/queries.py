@@ -19,18 +19,23 @@ from courtside.operators import (
     deliveries,
     form,
     frequency,
+    gate,
     graph,
+    identity,
     joins,
     models,
     quality,
     rankings,
     ratings,
+    rivalries,
     scores,
     serve,
+    similar,
+    traits,
     trends,
 )
 from courtside.plans import jobs, maintenance
-from courtside.session import job_folder, run_folder
+from courtside.session import input_version, job_folder, run_folder
 from courtside.sources import feed
 from courtside.streaming import wins
 from courtside.sources.tables import (
@@ -280,6 +285,29 @@ def match_rank_asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.match_rank_asof_check(_current(spark, data_dir), read_rankings(spark, data_dir))
 
 
+def number_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.number_one_matches(_current(spark, data_dir), read_rankings(spark, data_dir))
+
+
+# Traits and rivalries
+
+
+def win_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traits.win_rate_cube(_current(spark, data_dir))
+
+
+def upset_trait_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traits.upset_trait_patterns(_current(spark, data_dir))
+
+
+def trait_effect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traits.trait_effect_intervals(_current(spark, data_dir))
+
+
+def rivalry_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rivalries.rivalry_triangles(_current(spark, data_dir), run_folder(spark, "rivalry_triangles"))
+
+
 # Quality
 
 
@@ -307,7 +335,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview_rows(read_matches(spark, data_dir), quality.ARRIVAL_ORDER, n=5)
 
 
-def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 131) -> DataFrame:
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
     return quality.sample_rows(read_rankings(spark, data_dir), n=n, seed=seed)
 
 
@@ -329,18 +357,37 @@ def rankings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.merge_deliveries(spark, job_folder(spark, "current_matches", data_dir), read_draws(spark, data_dir))
+    versions = [input_version(read_table(spark, data_dir, name)) for name in ("tour_matches", "qual_matches")]
+    folder = job_folder(spark, "current_matches", data_dir, "-".join(versions))
+    return maintenance.merge_deliveries(spark, folder, read_draws(spark, data_dir))
 
 
 def match_stream_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     # A one-name glob: the file source then lists the table whether it is one file or a folder.
     source = f"{data_dir.rstrip('/')}/{{tour_matches.parquet}}"
-    return wins.run_win_counting(spark, source, job_folder(spark, "match_stream_wins", data_dir))
+    version = input_version(read_matches(spark, data_dir))
+    return wins.run_win_counting(spark, source, job_folder(spark, "match_stream_wins", data_dir, version))
+
+
+def match_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gate.match_quality_gate(
+        read_draws(spark, data_dir), read_players(spark, data_dir), job_folder(spark, "match_quality_gate", data_dir)
+    )
+
+
+def player_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.repair_player_ids(
+        read_draws(spark, data_dir), read_players(spark, data_dir), job_folder(spark, "player_id_repair", data_dir)
+    )
 
 
 # Iterative and model-based analytics
 
 
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar.similar_players(serve.player_career_serve(_current(spark, data_dir)))
+
+
 def competition_components(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = read_draws(spark, data_dir)
     return graph.competition_components(spark, draws)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,16 +40,25 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/courtside/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+def input_version(table: DataFrame) -> str:
+    """A name for the files behind a table: another one as soon as a file is added, replaced or gone."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    # The order of the files doesn't matter; a decimal sum of 64-bit hashes can't overflow.
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("total")).first()["total"]
+    return hashlib.sha256(str(total).encode()).hexdigest()[:12]
+
+
+def job_folder(spark: SparkSession, name: str, data_dir: str, version: str | None = None) -> str:
     """The folder of a job over one data folder: the same in every run and session.
 
     Runs of the job find there what earlier ones wrote, to replace it or to go on
-    from it.  Two runs over the same data must not overlap.
+    from it.  A job that goes on gives the ``version`` of its input, so that it starts anew
+    when the input was replaced.  Two runs over the same data must not overlap.
     """
     # Spark adds a folder per session to the configured one; that part is left out.
     root = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark).rsplit("/", 1)[0]
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/courtside/{name}-{source}"
+    return "-".join([f"{root.rstrip('/')}/courtside/{name}-{source}", *([version] if version else [])])
 
 
 def build_session(app_name: str = "courtside", master: str | None = None) -> SparkSession:

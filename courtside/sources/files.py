@@ -1,70 +1,80 @@
-"""File sources: headed CSV (inferred or declared schema), positional delimited text, conversions.
+"""Tables from headed delimited text, and a tab-separated copy of one.
 
-Declaring the schema avoids the extra pass over every file that schema
-inference costs; inference is still available for exploring new inputs.
+A field may be quoted; a quoted one may hold the delimiter, line breaks and doubled quotes.  Since
+a line break can stand inside a row, one task reads a file from end to end: large tables should
+come as many files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with types inferred from the data (one extra pass over the input)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+from courtside.operators.quality import column_profile
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Headed CSV with a declared schema; values that do not fit their type read as NULL."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+def _typed(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    # An empty text can't be told from a missing one, quoted or not.
+    value = F.when(value != "", value)
+    if isinstance(field.dataType, TimestampType):
+        # Without a zone it is UTC, whatever the session's zone is.
+        value = F.when(value.rlike(r"(Z|[+-]\d\d:?\d\d)$"), value).otherwise(F.concat(value, F.lit("Z")))
+    return value.cast(field.dataType).alias(field.name)
 
 
-def scan_delimited(
-    spark: SparkSession, path: str, sep: str, positions: dict[str, tuple[int, str]]
-) -> DataFrame:
-    """Text with a caller's delimiter and a header line; picks fields by 1-based position.
+def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", schema: StructType | None = None) -> DataFrame:
+    """Rows of all text files at ``path``, each of which begins with the same header line.
 
-    ``positions`` maps an output name to (position, type); numbers that do
-    not parse become NULL.  Quotes are honoured as in CSV.
+    ``schema`` picks columns by their name in the header and gives their types; a column that isn't
+    there, a value that doesn't fit, or a file with another header stops the load.  Without a schema, all columns are
+    read and their types are guessed, which takes one more pass.  Empty fields are NULL, other text stays as it is.
     """
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-    cols = raw.columns
-    picked = []
-    for name, (pos, kind) in positions.items():
-        c = F.col(f"`{cols[pos - 1]}`")
-        picked.append((c if kind == "string" else c.try_cast(kind)).alias(name))
-    return raw.select(*picked)
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
+    options = {"header": True, "sep": delimiter, "quote": '"', "escape": '"', "multiLine": True, "enforceSchema": False}
+    reader = spark.read.options(**options)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    names = reader.csv(path).columns
+    text = StructType([StructField(name, StringType()) for name in names])
+    return reader.option("mode", "FAILFAST").schema(text).csv(path).select(*map(_typed, schema.fields))
 
-def csv_to_parquet(spark: SparkSession, src: DataFrame, dst: str) -> DataFrame:
-    """Write a table as Parquet (replacing earlier output) and reopen it from there."""
-    src.write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst)
-
-
-def csv_to_tsv(df: DataFrame, dst: str, missing: str = "NA") -> str:
-    """Rewrite a table as tab-separated text under a header; NULL and empty fields become ``missing``."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", "\t")
-        .option("nullValue", missing)
-        .option("emptyValue", missing)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(dst)
-    )
-    return dst
 
+def import_delimited(
+    spark: SparkSession, paths: dict[str, str], schemas: dict[str, StructType], folder: str, delimiter: str = ","
+) -> DataFrame:
+    """Load text files into Parquet tables and report every column loaded.
 
-def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Columns by 1-based position."""
-    return df.select(*[F.col(f"`{df.columns[p - 1]}`") for p in positions])
+    ``paths`` and ``schemas`` have the location of each table's text and its columns.  A table is written to
+    ``<folder>/<name>.parquet``, so that ``folder`` serves as the data folder of every query;
+    earlier output is replaced.  Returns ``table_name``, ``column_name``, ``data_type``,
+    ``row_count`` and ``null_count``, from the tables as written.
+    """
+    report = None
+    for name, path in paths.items():
+        target = f"{folder}/{name}.parquet"
+        read_delimited(spark, path, delimiter, schemas[name]).write.mode("overwrite").parquet(target)
+        stored = spark.read.schema(schemas[name]).parquet(target)
+        columns = column_profile(stored).withColumn(
+            "data_type", F.when(F.col("data_type") == "timestamp_ltz", "timestamp").otherwise(F.col("data_type"))
+        )
+        rows = stored.agg(F.count(F.lit(1)).alias("row_count"))
+        # The right side is a single row.
+        part = columns.select(F.lit(name).alias("table_name"), "column_name", "data_type", "null_count").join(F.broadcast(rows))
+        part = part.select("table_name", "column_name", "data_type", "row_count", "null_count")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def write_delimited(df: DataFrame, path: str, delimiter: str = ",", missing: str = "") -> str:
+    """Write a table as headed delimited text that ``read_delimited`` reads back, one file per partition.
+
+    NULL and empty text become ``missing``; time stamps are in UTC, to the microsecond.
+    """
+    options = {
+        "header": True, "sep": delimiter, "quote": '"', "escape": '"', "nullValue": missing, "emptyValue": missing,
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC",
+    }
+    df.write.mode("overwrite").options(**options).csv(path)
+    return path

@@ -1,9 +1,11 @@
 """File sources and row filters on small hand-built inputs with odd values."""
 
+import datetime
 import os
 import tempfile
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+import pytest
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from courtside.operators import cleaning
 from courtside.sources import files
@@ -16,43 +18,47 @@ def _write(folder: str, name: str, text: str) -> str:
     return path
 
 
-def test_csv_sources_infer_declare_and_pick_positions(spark):
+ODD_TEXTS = ["plain", " spaced ", "", None, "NA", 'say "no"', '"', "a,b", "a\tb", "two\nlines", "two\r\nlines", "é漢", "\\", "a\\", "#x", "'"]
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t", ";"])
+@pytest.mark.parametrize("files_per_table", [1, 3])
+def test_delimited_text_comes_back_as_typed_tables(spark, delimiter, files_per_table):
     folder = tempfile.mkdtemp(prefix="run-")
-    # Made-up rows: a quoted name with a comma, an empty field and a non-number.
-    path = _write(folder, "m.csv", 'tourney_name,draw_size,winner_name\n"Paris, Indoor",32,A B\nRome,,C D\nBad,x,E F\n')
-    inferred = files.scan_csv_inferred(spark, path)
-    assert inferred.columns == ["tourney_name", "draw_size", "winner_name"]
-    assert [r.tourney_name for r in inferred.collect()] == ["Paris, Indoor", "Rome", "Bad"]
+    moment = datetime.datetime(2020, 2, 29, 23, 59, 59, 123456)
+    # Made-up rows, some of them twice.
+    rows = [(t, None if i % 3 else i, 1 << 40, i / 7, moment, ODD_TEXTS[-1 - i]) for i, t in enumerate(ODD_TEXTS)]
+    table = spark.createDataFrame(rows + rows[:4], "name string, n int, big bigint, share double, at timestamp, other string")
+    path = files.write_delimited(table.repartition(files_per_table), os.path.join(folder, "text"), delimiter)
+    # The columns in another order than in the files, and one of them left out.
+    wanted = StructType([table.schema[c] for c in ("other", "at", "name", "n", "share")])
+    for _ in range(2):
+        report = files.import_delimited(spark, {"t": path}, {"t": wanted}, os.path.join(folder, "tables"), delimiter)
+        stored = spark.read.parquet(os.path.join(folder, "tables", "t.parquet"))
+        expected = table.select(*wanted.names).replace("", None, subset=["name", "other"])
+        assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+    found = {r["column_name"]: tuple(r)[2:] for r in report.collect()}
+    assert found["at"] == ("timestamp", 20, 0) and found["n"] == ("int", 20, 12)
+    assert found["name"] == ("string", 20, 4)
+
+
+def test_a_file_with_another_header_stops_the_load(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _write(folder, "1.csv", "a,b\n1,2\n")
+    _write(folder, "2.csv", "b,a\n3,4\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_delimited(spark, folder, schema=StructType([StructField("a", IntegerType())])).collect()
 
-    schema = StructType([StructField("tourney_name", StringType()), StructField("draw_size", IntegerType()),
-                         StructField("winner_name", StringType())])
-    declared = files.scan_csv(spark, path, schema)
-    assert [r.draw_size for r in declared.collect()] == [32, None, None]
 
-    semi = _write(folder, "m.txt", "a;b;c\n1;x;2020\n2;y;oops\n")
-    picked = files.scan_delimited(spark, semi, ";", {"year": (3, "int"), "label": (2, "string")})
-    assert [tuple(r) for r in picked.collect()] == [(2020, "x"), (None, "y")]
-    assert files.select_positions(picked, [2]).columns == ["label"]
+def test_types_are_guessed_without_a_schema(spark):
+    path = _write(tempfile.mkdtemp(prefix="run-"), "m.csv", 'name,size\n"Paris, Indoor",32\nRome,\n')
+    assert [tuple(r) for r in files.read_delimited(spark, path).collect()] == [("Paris, Indoor", 32), ("Rome", None)]
 
 
-def test_parquet_and_tab_separated_copies(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
+def test_missing_fields_can_be_marked(spark):
     df = spark.createDataFrame([("Hard", 1), ("", 2), (None, 3), (" ", 4)], "surface string, n int")
-    copy = files.csv_to_parquet(spark, df, os.path.join(folder, "pq"))
-    def by_n(rows):
-        return sorted((tuple(r) for r in rows), key=lambda r: r[1])
-
-    assert by_n(copy.collect()) == by_n(df.collect())
-    assert by_n(files.scan_parquet(spark, os.path.join(folder, "pq")).collect()) == by_n(df.collect())
-
-    out = files.csv_to_tsv(df.coalesce(1), os.path.join(folder, "tsv"))
-    text = "".join(
-        open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.endswith(".csv")
-    )
-    lines = text.splitlines()
-    assert lines[0] == "surface\tn"
-    # NULL and empty become NA; a single space is kept as written.
-    assert sorted(lines[1:]) == sorted(["Hard\t1", "NA\t2", "NA\t3", " \t4"])
+    out = files.write_delimited(df.coalesce(1), os.path.join(tempfile.mkdtemp(prefix="run-"), "tsv"), "\t", missing="NA")
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(["surface\tn", "Hard\t1", "NA\t2", "NA\t3", " \t4"])
 
 
 MATCH_SCHEMA = (
