@@ -8,7 +8,7 @@ up in the longer one by doubling steps from the last place found, then by binary
 search.  The ranks found this way also tell which tokens overlap.
 
 Neither vocabulary has a token that goes on from a visible character to a space, so a
-text is cut there, and each distinct stretch is aligned once per process.
+text is cut there, and the distinct stretches of a chunk of texts are aligned once.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from courtside.llm.text import bounded_batches
 from courtside.session import run_folder
 
-CHUNK_BYTES = 4 << 20
-# At about 350 bytes a stretch.
-MAX_CACHED_STRETCHES = 150_000
-LASTING_LENGTH = 9
+CHUNK_BYTES = 1 << 20
+# Short stretches recur most, so only they are kept from chunk to chunk, at about 300 bytes each.
+MAX_CACHED_STRETCHES = 250_000
+LASTING_LENGTH = 8
 # Pairs of ids whose counts every task gets; they make up nearly all links of a corpus.
 COMMON_PAIRS = 1 << 16
 _BORDER = re.compile(r"(?<=\S) ")
@@ -91,7 +91,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Tokenizes stretches of text with both vocabularies and aligns them; keeps what it has seen."""
+    """Tokenizes stretches of text with both vocabularies and aligns them; remembers short ones."""
 
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -119,16 +119,17 @@ class Aligner:
 
     def align(self, stretches: list[str]) -> list[Stretch | None]:
         """Alignment of each stretch with a space before it; None where a vocabulary doesn't give its bytes back."""
-        if len(self._known) > MAX_CACHED_STRETCHES:
-            # Short stretches recur most.
-            lasting = {s: a for s, a in self._known.items() if len(s) <= LASTING_LENGTH}
-            self._known = lasting if len(lasting) < MAX_CACHED_STRETCHES // 2 else {}
         missing = [s for s in stretches if s not in self._known]
+        found: dict[str, Stretch | None] = {}
         for first in range(0, len(missing), 5_000):
-            self._learn(missing[first : first + 5_000])
-        return [self._known[s] for s in stretches]
-
-    def _learn(self, stretches: list[str]) -> None:
+            self._learn(missing[first : first + 5_000], found)
+        aligned = [found[s] if s in found else self._known[s] for s in stretches]
+        if len(self._known) < MAX_CACHED_STRETCHES:
+            self._known.update((s, a) for s, a in found.items() if len(s) <= LASTING_LENGTH)
+        return aligned
+
+    def _learn(self, stretches: list[str], found: dict[str, Stretch | None]) -> None:
+        """Add the alignment of new stretches to ``found``."""
         spaced = [f" {s}" for s in stretches]
         tokens_a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
         # The letter before it keeps an empty stretch from being dropped.
@@ -138,10 +139,10 @@ class Aligner:
         raw = "".join(spaced).encode()
         if not raw == self._spelled(self._bytes_a, a) == self._spelled(self._bytes_b, b):
             if len(stretches) == 1:
-                self._known[stretches[0]] = None
+                found[stretches[0]] = None
             else:
-                self._learn(stretches[: len(stretches) // 2])
-                self._learn(stretches[len(stretches) // 2 :])
+                self._learn(stretches[: len(stretches) // 2], found)
+                self._learn(stretches[len(stretches) // 2 :], found)
             return
         link_a, link_b, last_a, last_b = overlaps(np.cumsum(self._sizes_a[a]).tolist(), np.cumsum(self._sizes_b[b]).tolist())
         links = a[link_a] << 32 | b[link_b]
@@ -159,7 +160,7 @@ class Aligner:
         packed, at, link, group = links.tobytes(), 0, 0, 0
         for stretch, (_, n_a, n_b), link_stop, group_stop in zip(stretches, sizes, link_stops, group_stops):
             text = "".join(names[at : at + n_a + n_b])
-            self._known[stretch] = n_a, n_b, group_stop - group, text, packed[8 * link : 8 * link_stop]
+            found[stretch] = n_a, n_b, group_stop - group, text, packed[8 * link : 8 * link_stop]
             at, link, group = at + n_a + n_b, link_stop, group_stop
 
     @staticmethod
