@@ -47,6 +47,9 @@ _DOCUMENT_SCHEMA = (
     "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 )
 
+# A chunk is a large row, so a task should be able to read a few of them only.
+_SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+
 # What is kept of a stretch: its A and B tokens and groups in numbers, the groups as text with ";" after each, and a
 # 64-bit number per overlapping pair of tokens.
 Stretch = tuple[int, int, int, str, bytes]
@@ -209,6 +212,8 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Chunks with their numbers as arrays."""
+    # This process may have aligned texts before; the room of its vocabularies is needed for the rows now.
+    _load_aligner.cache_clear()
     for batch in batches:
         for k in range(batch.num_rows):
             chunk = {name: batch[name][k] for name in batch.schema.names}
@@ -298,7 +303,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Colum
             row += batch.num_rows
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(align, _CHUNK_SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    rows.mapInArrow(align, _CHUNK_SCHEMA).write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/chunks")
     chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
 
     counted = chunks.select(F.inline(F.arrays_zip("pairs", "counts"))).groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("count"))

@@ -333,3 +333,17 @@ def test_words_that_clean_texts_share_weigh_less():
     # The share of marking words is the same, the severity isn't.
     severity = model.exceeding(model.sums(*both, 2)).sum(axis=1)
     assert severity[0] > severity[1] + 0.5
+
+
+def test_stages_keep_columns_named_like_internal_ones(spark):
+    names = ["target", "quota", "shards", "shard_size", "source_size", "mix", "_id", "_digest", "_text_hash", "_row", "_lines", "own_0"]
+    rows = [(i, prose(i // 2, 80), "ab"[i % 2], *range(i, i + len(names)), 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names, "n_chars"])
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and all(tuple(r)[2:-1] == rows[r["doc_id"]][2:-1] for r in kept)
+        if stage is not corpus_pipeline.mix_sources:
+            assert sorted(r["doc_id"] for r in kept) == list(range(0, 40, 2))
+    assert corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id").distinct().count() == 40
