@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from courtside.llm.text import bounded_batches
 from courtside.session import run_folder
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # Short stretches recur most, so only they are kept from chunk to chunk, at about 300 bytes each.
 MAX_CACHED_STRETCHES = 250_000
 LASTING_LENGTH = 8
@@ -313,10 +313,14 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Colum
     ranked = spark.read.schema("pair bigint, count bigint, best boolean").parquet(f"{folder}/pairs")
     common = _CommonPairs(ranked.orderBy(F.desc("count"), "pair").limit(COMMON_PAIRS).toArrow())
 
-    rare = chunks.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
+    linked = chunks.select("first_row", "n_stretches", "stretches", "n_links", "links", "pairs")
+    rare = linked.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("rare_best"), F.sum(F.col("n") * F.col("count")).alias("rare_sum")
     )
-    found = chunks.mapInArrow(common.documents, _DOCUMENT_SCHEMA)
+    # Written first, so that no task reads chunks for this while others read them for the documents.
+    rare.write.parquet(f"{folder}/rare")
+    rare = spark.read.schema("row bigint, rare_best bigint, rare_sum bigint").parquet(f"{folder}/rare")
+    found = chunks.drop("counts").mapInArrow(common.documents, _DOCUMENT_SCHEMA)
     kept = found.withColumn("groups", F.col("groups") if groups is None else groups)
     return kept.join(rare, "row", "left").select(
         *("doc_id", "n_a", "n_b", "n_groups", "n_links"),
