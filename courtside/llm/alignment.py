@@ -313,15 +313,21 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Colum
     ranked = spark.read.schema("pair bigint, count bigint, best boolean").parquet(f"{folder}/pairs")
     common = _CommonPairs(ranked.orderBy(F.desc("count"), "pair").limit(COMMON_PAIRS).toArrow())
 
+    # A chunk is a large row: a task shall get one at a time, not all of its partition in one batch.
+    single = spark.newSession()
+    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    chunks = single.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
     linked = chunks.select("first_row", "n_stretches", "stretches", "n_links", "links", "pairs")
-    rare = linked.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
+    ranked = single.read.schema(ranked.schema).parquet(f"{folder}/pairs")
+    linked.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("rare_best"), F.sum(F.col("n") * F.col("count")).alias("rare_sum")
-    )
-    # Written first, so that no task reads chunks for this while others read them for the documents.
-    rare.write.parquet(f"{folder}/rare")
-    rare = spark.read.schema("row bigint, rare_best bigint, rare_sum bigint").parquet(f"{folder}/rare")
+    ).write.parquet(f"{folder}/rare")
     found = chunks.drop("counts").mapInArrow(common.documents, _DOCUMENT_SCHEMA)
-    kept = found.withColumn("groups", F.col("groups") if groups is None else groups)
+    found = found.withColumn("groups", F.col("groups") if groups is None else groups)
+    found.write.parquet(f"{folder}/documents")
+
+    rare = spark.read.schema("row bigint, rare_best bigint, rare_sum bigint").parquet(f"{folder}/rare")
+    kept = spark.read.schema(found.schema).parquet(f"{folder}/documents")
     return kept.join(rare, "row", "left").select(
         *("doc_id", "n_a", "n_b", "n_groups", "n_links"),
         (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
