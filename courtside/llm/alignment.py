@@ -47,8 +47,12 @@ _DOCUMENT_SCHEMA = (
     "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 )
 
-# A chunk is a large row, so a task should be able to read a few of them only.
-_SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+# A chunk is a large row.  Parquet looks at sizes only every hundred rows by default, and would hold that many chunks at once.
+_SMALL_ROW_GROUPS = {
+    "compression": "zstd", "parquet.block.size": 4 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1,
+}
+# Nor shall a task read all chunks of its partition in one batch, or hand them to Python so.
+_ONE_ROW_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}
 
 # What is kept of a stretch: its A and B tokens and groups in numbers, the groups as text with ";" after each, and a
 # 64-bit number per overlapping pair of tokens.
@@ -304,7 +308,10 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Colum
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows.mapInArrow(align, _CHUNK_SCHEMA).write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/chunks")
-    chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
+    single = spark.newSession()
+    for setting, value in _ONE_ROW_BATCHES.items():
+        single.conf.set(setting, value)
+    chunks = single.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
 
     counted = chunks.select(F.inline(F.arrays_zip("pairs", "counts"))).groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("count"))
     # At most as many pairs share a B id as A has ids.
@@ -313,11 +320,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, groups: Colum
     ranked = spark.read.schema("pair bigint, count bigint, best boolean").parquet(f"{folder}/pairs")
     common = _CommonPairs(ranked.orderBy(F.desc("count"), "pair").limit(COMMON_PAIRS).toArrow())
 
-    # A chunk is a large row: a task shall get one at a time, not all of its partition in one batch.
-    single = spark.newSession()
-    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-    chunks = single.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
     linked = chunks.select("first_row", "n_stretches", "stretches", "n_links", "links", "pairs")
+    # `ranked` once more, since the join runs in the session of the chunks.
     ranked = single.read.schema(ranked.schema).parquet(f"{folder}/pairs")
     linked.mapInArrow(common.rare_links, "row bigint, pair bigint, n bigint").join(ranked, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("rare_best"), F.sum(F.col("n") * F.col("count")).alias("rare_sum")
