@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtside.llm import alignment, filter_audit, queries, secrets
@@ -242,6 +243,15 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, common_pairs)
     assert alignment.align_tokens(docs.limit(0), default_tokenizer_file(), default_piece_model()).count() == 0
 
 
+def test_chunk_files_keep_no_smallest_and_largest_values(spark, monkeypatch, tmp_path):
+    # A writer holds those of all row groups in memory until the file is closed: every chunk of a partition.
+    monkeypatch.setattr(alignment, "run_folder", lambda _, label: f"{tmp_path}/{label}")
+    alignment.align_tokens(frame(spark, ["one text", "another text"]), default_tokenizer_file(), default_piece_model())
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.glob("token-alignment/chunks/*.parquet")]
+    groups = [file.row_group(k) for file in files for k in range(file.num_row_groups)]
+    assert groups and not any(group.column(i).is_stats_set for group in groups for i in range(group.num_columns))
+
+
 def test_queries_cover_every_document(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
