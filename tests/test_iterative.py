@@ -73,6 +73,26 @@ def test_pagerank_matches_dense_power_iteration(spark, small):
         assert math.isclose(got[p], pr[i], rel_tol=1e-4), p
 
 
+def test_pagerank_takes_no_more_steps_for_more_nodes(spark, monkeypatch):
+    from courtside.operators import graph
+
+    links = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 1)]
+    written = []
+    kind = type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args: written.append(1) or checkpoint(df, *args))
+    scores, counts = [], []
+    for copies in (1, 1000):
+        edges = [(10 * k + a, 10 * k + b, 1.0) for k in range(copies) for a, b in links]
+        written.clear()
+        found = graph.pagerank(spark, spark.createDataFrame(edges, "src long, dst long, weight double"))
+        scores.append({r["node"]: r["pr"] for r in found.collect()})
+        counts.append(len(written))
+    assert counts[0] == counts[1]
+    assert len(scores[1]) == 4000
+    assert all(abs(pr * 1000 / scores[0][node % 10] - 1) < 1e-9 for node, pr in scores[1].items())
+
+
 def test_yearly_ratings_match_a_computation_by_hand(spark, tmp_path):
     from courtside.operators import ratings
 
