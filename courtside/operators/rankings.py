@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from courtside.functions import sql as Q
 
+ROWS_PER_PARTITION = 500_000
+
+
+def dealt_by(rankings: DataFrame, *keys: str) -> DataFrame:
+    """``rankings`` hash-partitioned by ``keys``, in as many partitions as keep each at about ``ROWS_PER_PARTITION`` rows.
+
+    Ranking rows are short and compress well, so partitions of a fixed size in
+    bytes, or a fixed number of them, would give a task more rows than it can sort in memory.
+    """
+    return rankings.repartition(max(1, -(-rankings.count() // ROWS_PER_PARTITION)), *keys)
+
 
 def career_high_rank(rankings: DataFrame) -> DataFrame:
     """Per player: best rank, first date it was held, distinct weeks, first and last week.
@@ -100,7 +111,7 @@ def ranking_versions(rankings: DataFrame) -> DataFrame:
     per-key version count both run inside that partitioning.
     """
     distinct_rows = (
-        rankings.repartition("ranking_date", "player")
+        dealt_by(rankings, "ranking_date", "player")
         .groupBy("ranking_date", "player", "rank", "points")
         .agg(F.count(F.lit(1)).alias("copies"))
     )

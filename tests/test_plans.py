@@ -98,3 +98,11 @@ def test_column_pruning_reaches_through_the_current_match_window(spark, data_dir
         schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
         read = {field.split(":")[0] for field in schema.split(",")}
         assert read == {"tourney_id", "match_num", "winner_id", "loser_id", "loaded_at"}, read
+
+
+def test_a_task_gets_a_bounded_number_of_ranking_weeks(spark, monkeypatch):
+    from courtside.operators import rankings
+
+    monkeypatch.setattr(rankings, "ROWS_PER_PARTITION", 10)
+    weeks = spark.range(95).selectExpr("cast(20200101 + id AS int) AS ranking_date", "1 AS rank", "id % 7 AS player", "5 AS points")
+    assert rankings.ranking_versions(weeks).rdd.getNumPartitions() == 10
