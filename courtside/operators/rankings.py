@@ -83,7 +83,7 @@ def weekly_rank_changes(rankings: DataFrame) -> DataFrame:
     the per-player window both reuse that partitioning, so the plan has a
     single shuffle.
     """
-    weekly = best_rank_per_week(rankings.repartition("player"))
+    weekly = best_rank_per_week(dealt_by(rankings, "player"))
     w = Window.partitionBy("player").orderBy("ranking_date")
     return weekly.select(
         "player",

@@ -105,4 +105,5 @@ def test_a_task_gets_a_bounded_number_of_ranking_weeks(spark, monkeypatch):
 
     monkeypatch.setattr(rankings, "ROWS_PER_PARTITION", 10)
     weeks = spark.range(95).selectExpr("cast(20200101 + id AS int) AS ranking_date", "1 AS rank", "id % 7 AS player", "5 AS points")
+    assert rankings.weekly_rank_changes(weeks).rdd.getNumPartitions() == 10
     assert rankings.ranking_versions(weeks).rdd.getNumPartitions() == 10
