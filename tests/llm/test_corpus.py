@@ -208,6 +208,13 @@ def test_shared_passage_is_found_wherever_it_stands(spark, odd, empty):
     assert line_dedup.drop_repeated_chunks(empty).count() == 0
 
 
+def test_passages_of_one_document_are_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "run_folder", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame([(i, prose(8000 + i, 200), "a", "s", 1) for i in range(5)], SCHEMA)
+    assert {r["repeated_chunks"] for r in line_dedup.drop_repeated_chunks(docs).collect()} == {0}
+    assert [spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()] == [0]
+
+
 def test_passage_inside_a_paragraph_is_cut_out_whole(spark):
     rng = random.Random(5)
     texts, passages = [], []
