@@ -19,6 +19,8 @@ from courtside.operators.deliveries import current_draws
 _KEY = ["draw", "tourney_id", "match_num"]
 # Countries in the index are marked, so that no code can be taken for this.
 _EVERY_COUNTRY = "*"
+# Matches have about fifty columns, so a task sorts some 50 MB.
+MATCHES_PER_PARTITION = 100_000
 
 
 def comparable_name(name: Column) -> Column:
@@ -91,10 +93,11 @@ def repair_player_ids(draws: DataFrame, players: DataFrame, folder: str) -> Data
     """Write all current matches with repaired ids to ``folder``, and return one row per open side.
 
     An open side with a single candidate gets that id; all else is written unchanged.  The sides
-    themselves are kept below ``folder`` too.  Earlier output is replaced.
+    themselves are kept below ``folder`` too.  Earlier output is replaced.  Matches are dealt out to as
+    many partitions as their number asks for: compressed size would let tasks grow with the table.
     """
     spark = draws.sparkSession
-    current = current_draws(draws)
+    current = current_draws(draws.repartition(max(1, -(-draws.count() // MATCHES_PER_PARTITION)), *_KEY))
     resolved = resolve_sides(open_sides(current, players), players)
     resolved.write.mode("overwrite").parquet(f"{folder}/sides")
     sides = spark.read.schema(resolved.schema).parquet(f"{folder}/sides")

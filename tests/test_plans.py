@@ -107,3 +107,18 @@ def test_a_task_gets_a_bounded_number_of_ranking_weeks(spark, monkeypatch):
     weeks = spark.range(95).selectExpr("cast(20200101 + id AS int) AS ranking_date", "1 AS rank", "id % 7 AS player", "5 AS points")
     assert rankings.weekly_rank_changes(weeks).rdd.getNumPartitions() == 10
     assert rankings.ranking_versions(weeks).rdd.getNumPartitions() == 10
+
+
+def test_a_task_gets_a_bounded_number_of_matches_to_repair(spark, tmp_path, monkeypatch):
+    from courtside.operators import identity
+
+    monkeypatch.setattr(identity, "MATCHES_PER_PARTITION", 10)
+    # Made-up matches, each with an unknown loser.
+    draws = spark.range(95).selectExpr(
+        "if(id % 2 = 0, 'main', 'qual') AS draw", "concat('t', id) AS tourney_id", "cast(id AS int) AS match_num", "current_timestamp() AS loaded_at",
+        "1L AS winner_id", "'A B' AS winner_name", "'X' AS winner_ioc", "cast(NULL AS bigint) AS loser_id", "'C D' AS loser_name", "'X' AS loser_ioc",
+    )
+    players = spark.createDataFrame([(1, "A", "B", "X"), (2, "C", "D", "X")], "player_id long, name_first string, name_last string, ioc string")
+    assert {r["resolved_id"] for r in identity.repair_player_ids(draws, players, str(tmp_path)).collect()} == {2}
+    files = spark.read.parquet(f"{tmp_path}/matches").groupBy("_metadata.file_name").count().collect()
+    assert len(files) > 5 and sum(r["count"] for r in files) == 95
