@@ -136,6 +136,19 @@ def test_yearly_ratings_match_a_computation_by_hand(spark, tmp_path):
     assert empty.count() == 0
 
 
+def test_each_rating_is_written_once(spark, tmp_path):
+    from courtside.operators import ratings
+
+    # Made-up matches: players who stop, and one who comes back after eleven years.
+    rows = [(20000103, "Hard", 1, 2), (20010103, "Hard", 1, 3), (20020103, "Hard", 4, 3), (20120103, "Hard", 1, 4)]
+    current = spark.createDataFrame(rows, "tourney_date int, surface string, winner_id long, loser_id long")
+    found = {(r.player_id, r.year): r for r in ratings.yearly_surface_ratings(current, str(tmp_path)).collect()}
+    assert found.keys() == {(1, 2000), (2, 2000), (1, 2001), (3, 2001), (3, 2002), (4, 2002), (1, 2012), (4, 2012)}
+    assert found[1, 2012].rating > found[1, 2001].rating > found[1, 2000].rating > 1500
+    assert found[1, 2012].deviation < found[1, 2001].deviation
+    assert spark.read.parquet(f"{tmp_path}/ratings").count() == len(found)
+
+
 def test_trait_effects_match_newton_fit(spark, small):
     rows = _rows(
         f"SELECT winner_ht - loser_ht, winner_age - loser_age, ln(winner_rank) - ln(loser_rank) "
