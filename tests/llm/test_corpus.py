@@ -215,6 +215,16 @@ def test_passages_of_one_document_are_not_stored(spark, tmp_path, monkeypatch):
     assert [spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()] == [0]
 
 
+def test_each_passage_is_made_once(spark):
+    texts = ["\n".join(prose(8100 + i, 7 * n) for n in (1, 1, 2, 1, 3)) + "\n" + "\n".join(prose(8200 + i, 90).split()) for i in range(3)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, _row long")
+    passages = line_dedup._passages(docs)
+    assert passages.count() == passages.distinct().count() > 200
+    # A filter on the lines would cut all texts a second time.
+    filters = [line for line in passages._jdf.queryExecution().optimizedPlan().toString().splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("split(" in line or "length(text" in line for line in filters)
+
+
 def test_passage_inside_a_paragraph_is_cut_out_whole(spark):
     rng = random.Random(5)
     texts, passages = [], []
